@@ -50,6 +50,15 @@ def severity_rank(c) -> Column:
     return expr
 
 
+def mean_rounded(c, digits: int) -> Column:
+    """Mean of non-null values rounded half away from zero, computed in decimal.
+
+    Summing decimals is exact and independent of row order, so a mean that
+    lies exactly on a half rounds the same way on every run and cluster size.
+    """
+    return F.round(F.avg(_col(c).cast("decimal(30,18)")), digits).cast("double")
+
+
 def round_half_up(c, digits: int) -> Column:
     """SQL rounding, half away from zero (``round``)."""
     return F.round(_col(c), digits)

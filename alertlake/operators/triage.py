@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertlake.functions.buckets import profile_bucket, severity_rank
+from alertlake.functions.buckets import mean_rounded, profile_bucket, severity_rank
 from alertlake.functions.time import in_window, time_bucket
 from alertlake.operators.views import model_scores, scored_alerts
 
@@ -119,7 +119,7 @@ def score_stats(scored: DataFrame) -> DataFrame:
     """Count, and mean/min/max of non-null scores rounded to 4 decimals."""
     return scored.agg(
         F.count(F.lit(1)).alias("total"),
-        F.round(F.avg("risk_score"), 4).alias("avg_score"),
+        mean_rounded("risk_score", 4).alias("avg_score"),
         F.round(F.min("risk_score"), 4).alias("min_score"),
         F.round(F.max("risk_score"), 4).alias("max_score"),
     )
@@ -129,7 +129,7 @@ def score_monitor(model_rows: DataFrame) -> DataFrame:
     """Totals and per-bucket counts of one model's score rows, in one rollup."""
     agg = model_rows.rollup("risk_bucket").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg("risk_score").alias("avg_score"),
+        mean_rounded("risk_score", 4).alias("avg_score"),
         F.min("risk_score").alias("min_score"),
         F.max("risk_score").alias("max_score"),
         F.grouping_id().alias("_g"),
@@ -139,7 +139,7 @@ def score_monitor(model_rows: DataFrame) -> DataFrame:
         is_total.alias("is_total"),
         F.when(~is_total, F.col("risk_bucket")).alias("risk_bucket"),
         "n",
-        F.when(is_total, F.round("avg_score", 4)).alias("avg_score"),
+        F.when(is_total, F.col("avg_score")).alias("avg_score"),
         F.when(is_total, F.col("min_score")).alias("min_score"),
         F.when(is_total, F.col("max_score")).alias("max_score"),
     )
@@ -162,7 +162,7 @@ def score_trend(scored: DataFrame, interval: str = "hour", limit: int = 200, sin
     return (
         rows.groupBy(time_bucket("timestamp", interval).alias("time_bucket"))
         .agg(
-            F.round(F.avg("risk_score"), 4).alias("avg_score"),
+            mean_rounded("risk_score", 4).alias("avg_score"),
             F.round(F.max("risk_score"), 4).alias("max_score"),
             F.count(F.lit(1)).alias("count"),
         )

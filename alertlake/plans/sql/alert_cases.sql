@@ -15,7 +15,7 @@ WITH alerts AS (
          rule_description, srcip, dstip, count(*) AS n, max(risk_score) AS m, max(timestamp) AS last_seen
   FROM s GROUP BY ALL
 )
-SELECT minute, rule_description, srcip, dstip, n, round(m, 4) AS max_score,
+SELECT minute, rule_description, srcip, dstip, n, round(CAST(m AS DECIMAL(38,18)), 4) AS max_score,
        CASE WHEN m >= 0.90 THEN 'Critical' WHEN m >= 0.70 THEN 'High' WHEN m >= 0.40 THEN 'Medium' ELSE 'Low' END AS bucket,
        last_seen
 FROM c
