@@ -25,19 +25,32 @@ def run_sql(tables_dir, name):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return round(float(v), 9)
+    if hasattr(v, "__float__") and not isinstance(v, (int, bool, float)):
+        return float(v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else str(x)) for x in row)
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = "nan" if math.isnan(x) else f"{x:.6f}"
+        out.append((x is None, "" if x is None else str(x)))
+    return tuple(out)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        if math.isnan(a) or math.isnan(float(b)):
+            return math.isnan(a) and math.isnan(float(b))
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return _same(b, a)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_matches(df, tables_dir, name, ordered=False):
@@ -51,4 +64,4 @@ def assert_matches(df, tables_dir, name, ordered=False):
         expected = sorted(expected, key=_key)
     assert len(got) == len(expected), (len(got), len(expected))
     for i, (g, e) in enumerate(zip(got, expected)):
-        assert g == e, f"row {i}: spark {g} != sql {e}"
+        assert _same(g, e), f"row {i}: spark {g} != sql {e}"
