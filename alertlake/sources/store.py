@@ -54,18 +54,18 @@ class AppendTable:
                 out.append(name.split("=", 1)[1])
         return sorted(out)
 
-    def appended(self) -> DataFrame:
-        """All committed batches (without the base)."""
-        ids = self._batch_ids()
+    def appended(self, exclude_batch: str | None = None) -> DataFrame:
+        """All committed batches (without the base), optionally leaving one batch out."""
+        ids = [i for i in self._batch_ids() if i != exclude_batch]
         schema = struct_of(self.schema_ddl)
         if not ids:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.root}/batch_id={i}" for i in ids]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read(self) -> DataFrame:
+    def read(self, exclude_batch: str | None = None) -> DataFrame:
         cols = [f.name for f in struct_of(self.schema_ddl).fields]
-        added = self.appended()
+        added = self.appended(exclude_batch)
         if self.base is None:
             return added
         return self.base.select(*cols).unionByName(added.select(*cols))
