@@ -308,3 +308,51 @@ def align_features(df: DataFrame, names: Sequence[str], policy: str = "zero", id
         else:
             items.append(F.lit(0.0))
     return df.select(id_col, F.array(*items).cast("array<double>").alias("features"))
+
+
+def event_features(events: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+    """Every stored alert row with all model inputs the store can derive, in one pass.
+
+    Base features, burst counts (one grouped join-back), address integers and
+    private flags, and ATT&CK mapping flags (a broadcast lookup). ``_id`` is kept
+    as ``id``; id-less rows are scored too.
+    """
+    desc = ascii_lower("rule_description")
+    suricata = F.exists(F.col("rule_groups"), lambda g: ascii_lower(g).contains("suricata")) | ascii_lower(
+        "location").contains("/suricata/")
+    proto = ascii_lower("proto")
+    code = F.lit(0)
+    for name, value in reversed(list(PROTO_CODES.items())):
+        code = F.when(proto == name, value).otherwise(code)
+    bursts = burst_counts(events.select("_id", "srcip", "dstip", "timestamp", "dstport")).select(
+        F.col("_id").alias("_bid"), *BURST_FEATURE_COLUMNS)
+    base = events.select(
+        F.col("_id").alias("id"), "timestamp", "rule_level", "rule_description", "srcip", "dstip",
+        F.coalesce(F.col("rule_level"), F.lit(0)).cast("int").alias("rule_level_f"),
+        leading_int("dstport").alias("dst_port"),
+        _flag(suricata).alias("is_suricata"),
+        _flag(desc.contains("ssh") | desc.startswith("pam:") | (F.col("dstport") == "22")).alias("is_ssh"),
+        *[_flag(desc.contains(word)).alias(name) for name, word in BASE_KEYWORDS.items()],
+        code.alias("proto_code"), hour_of("timestamp").alias("hour"),
+        prefix_private("srcip").alias("src_private"), prefix_private("dstip").alias("dst_private"),
+    )
+    base, src = with_parsed_ip(base, "srcip")
+    base, dst = with_parsed_ip(base, "dstip")
+    base = base.select(
+        *[c for c in base.columns if c not in src.columns() + dst.columns()],
+        src.as_double().alias("src_ip_int"), dst.as_double().alias("dst_ip_int"),
+        src.is_private().alias("src_ip_private"), dst.is_private().alias("dst_ip_private"),
+    )
+    if lookup is not None:
+        lk = lookup.select(F.col("desc_key").alias("_key"), F.col("technique_id").alias("mitre_id"))
+        base = base.withColumn("_key", F.lower("rule_description")).join(F.broadcast(lk), "_key", "left").drop("_key")
+        mid = F.col("mitre_id")
+        base = base.withColumn("mitre_missing", _flag(
+            mid.isNull() | (F.trim(F.regexp_replace(mid, r"\s", " ")) == "") | (F.lower(mid) == "null"))).drop(
+            "mitre_id")
+    with_bursts = base.join(bursts.dropDuplicates(["_bid"]), base["id"] == bursts["_bid"], "left").drop("_bid")
+    return with_bursts.select(
+        *[c for c in with_bursts.columns if c not in {"rule_level", "rule_level_f", *BURST_FEATURE_COLUMNS}],
+        F.col("rule_level_f").alias("rule_level"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in BURST_FEATURE_COLUMNS],
+    )

@@ -347,3 +347,39 @@ def score_and_publish_delta(spark: SparkSession, tables_dir: str, batch: int = 5
     published = table.read(version).where(F.col("model") == publish)
     publish_scores(spark, store_dir, published, t.alert_scores.where(F.col("model") == "published"))
     return new_rows
+
+
+SCORED_CSV_KEEP = ["id", "timestamp", "rule_level", "rule_description", "srcip", "dstip"]
+
+
+def score_table_to_csv(spark: SparkSession, tables_dir: str, model_dir: str, out_dir: str | None = None,
+                       keep_cols=tuple(SCORED_CSV_KEEP), prob_column: str = "risk_score") -> DataFrame:
+    """Score every stored alert with the saved model at ``model_dir`` after feature derivation,
+    address enrichment and ATT&CK flags, aligned to the model's feature list (missing -> 0), and
+    write the chosen columns, the score, the model path and the feature count as CSV.
+    Returns the written table."""
+    from alertlake.operators.features import event_features
+    from alertlake.sources.sinks import write_csv
+
+    t = Tables(spark, tables_dir)
+    model = load_model(spark, model_dir)
+    frame = event_features(t.alert_events, t.mitre_lookup)
+    present = set(frame.columns)
+    # Zero fill: missing model columns are 0, nulls and infinities in present ones are 0.
+    filled = []
+    for c in model.columns:
+        if c in present:
+            v = F.col(c).try_cast("double")
+            filled.append(F.coalesce(F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v), F.lit(0.0)).alias(c))
+        else:
+            filled.append(F.lit(0.0).alias(c))
+    inputs = frame.select(*[F.col(c).alias(f"_keep_{c}") for c in keep_cols], *filled,
+                          F.lit(None).cast("int").alias("is_important"))
+    scored = model.predict(inputs, prob_column)
+    out = scored.select(*[F.col(f"_keep_{c}").alias(c) for c in keep_cols], prob_column,
+                        F.lit(model_dir).alias("model_path"),
+                        F.lit(len(model.columns)).alias("n_features"))
+    path = write_csv(out, out_dir or work_dir(spark, "scored_csv"))
+    schema = ", ".join([f"{c} {frame.schema[c].dataType.simpleString()}" for c in keep_cols]
+                       + [f"{prob_column} double", "model_path string", "n_features int"])
+    return spark.read.schema(schema).option("header", True).csv(path)
