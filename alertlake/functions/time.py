@@ -59,14 +59,21 @@ def in_window(c, since: str | None = None, until: str | None = None) -> Column:
     """Inclusive window on the first 19 characters, compared as text.
 
     Returns ``True`` when no bound is given; null timestamps fail any bound.
+    Each bound is paired with an implied bound on the raw column, which a
+    Parquet scan can check against row-group statistics:
+    prefix >= since implies text >= since, and prefix <= until implies
+    text < until with its last character raised (text <= until when the bound
+    is shorter than 19 characters).
     """
     cond = F.lit(True)
+    col = _col(c)
     if since is not None:
-        cond = cond & (ts19(c) >= F.lit(since[:19]))
+        lo = since[:19]
+        cond = cond & (col >= F.lit(lo)) & (ts19(c) >= F.lit(lo))
     if until is not None:
-        cond = cond & (ts19(c) <= F.lit(until[:19]))
-    if since is not None or until is not None:
-        cond = F.coalesce(cond, F.lit(False))
+        hi = until[:19]
+        raw = (col < F.lit(hi[:-1] + chr(ord(hi[-1]) + 1))) if len(hi) == 19 else (col <= F.lit(hi))
+        cond = cond & raw & (ts19(c) <= F.lit(hi))
     return cond
 
 

@@ -117,11 +117,14 @@ def running_sums(
         *group_cols, "_block",
         *[F.coalesce(F.sum(f"_tot_{v}").over(wb), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
     )
+    small = offsets.limit(MAX_COLLECTED_OFFSETS + 1).collect()
+    if len(small) <= MAX_COLLECTED_OFFSETS:
+        offsets = F.broadcast(df.sparkSession.createDataFrame(small, offsets.schema))
     wr = Window.partitionBy(*group_cols, "_block").orderBy(key_order).rowsBetween(Window.unboundedPreceding, 0)
     inner = blocked.select(
         "*", *[F.sum(v).over(wr).alias(f"_in_{v}") for v in value_cols]
     )
-    joined = inner.join(F.broadcast(offsets), [*group_cols, "_block"], "inner")
+    joined = inner.join(offsets, [*group_cols, "_block"], "inner")
     return joined.select(
         *df.columns,
         *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"{prefix}{v}") for v in value_cols],

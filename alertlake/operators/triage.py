@@ -57,18 +57,22 @@ def filter_alerts(
     scores fail), level floor and case-insensitive search over description
     and both addresses.
     """
-    cond = F.lit(True)
+    preds = []
     if min_level is not None:
-        cond = cond & (F.col("rule_level") >= min_level)
+        preds.append(F.col("rule_level") >= min_level)
     if bucket is not None:
-        cond = cond & (F.col("risk_bucket") == bucket)
+        preds.append(F.col("risk_bucket") == bucket)
     if min_score is not None:
-        cond = cond & (F.col("risk_score") >= float(min_score))
+        preds.append(F.col("risk_score") >= float(min_score))
     if q:
-        cond = cond & search_predicate(q, wildcards=wildcards)
+        preds.append(search_predicate(q, wildcards=wildcards))
     if since is not None or until is not None:
-        cond = cond & in_window("timestamp", since, until)
-    return df.where(F.coalesce(cond, F.lit(False)))
+        preds.append(in_window("timestamp", since, until))
+    # Separate conjuncts (a null counts as false in WHERE) so that each one can
+    # reach the Parquet scan as a pushed filter.
+    for p in preds:
+        df = df.where(p)
+    return df
 
 
 def alert_queue(scored: DataFrame, limit: int = 50, offset: int = 0, min_level: int = 1, **flt) -> DataFrame:

@@ -142,8 +142,9 @@ def _fold_metrics(scored: DataFrame, thr: float = 0.5) -> DataFrame:
 
 
 def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 5, n_trees: int = 300,
-                          seed: int = 42) -> DataFrame:
-    """Stratified k-fold CV of both uncalibrated forests at 0.5: per-fold rows, then mean and std."""
+                          seed: int = 42, store_dir: str | None = None) -> DataFrame:
+    """Stratified k-fold CV of both uncalibrated forests at 0.5: per-fold rows, then mean and std,
+    also written as a CSV report."""
     t = Tables(spark, tables_dir)
     rows = training_rows(t.feature_rows, t.alert_labels)
     cols = feature_columns(rows)
@@ -157,7 +158,9 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 5, n_tr
             m = _fold_metrics(scored).first()
             parts.append((kind, f, m.f1, m.precision, m.recall))
     per_fold = spark.createDataFrame(parts, "model string, fold int, f1 double, precision double, recall double")
-    return cv_summary(per_fold)
+    report = cv_summary(per_fold)
+    write_report_csv(report, f"{store_dir or work_dir(spark, 'model_store')}/reports/cross_validation")
+    return report
 
 
 def cv_summary(per_fold: DataFrame) -> DataFrame:

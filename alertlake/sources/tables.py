@@ -64,3 +64,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint folder."""
     base = checkpoint_dir(spark)
     return f"{base}/alertlake/{job}/{uuid.uuid4().hex}"
+
+
+def scan_table(spark: SparkSession, tables_dir: str, name: str, where: str | None = None,
+               limit: int | None = None) -> DataFrame:
+    """Read a table with an optional SQL predicate (pushed to the scan where it can be) and row limit."""
+    df = read_table(spark, tables_dir, name)
+    if where:
+        df = df.where(where)
+    if limit is not None:
+        df = df.limit(limit)
+    return df
