@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from alertlake.functions.ip import prefix_private, with_parsed_ip
 from alertlake.functions.time import hour_of
+from alertlake.operators.ranking import top_k
 from alertlake.operators.triage import ascii_lower
 from alertlake.sources.schemas import BASE_FEATURE_COLUMNS, BURST_FEATURE_COLUMNS
 
@@ -93,7 +94,7 @@ def base_features(events: DataFrame, existing: DataFrame | None = None) -> DataF
 def delta_features(events: DataFrame, existing: DataFrame | None = None, limit: int = 200_000) -> DataFrame:
     """Newest unfeaturised alerts with integer ports, description flags and nullable private flags."""
     rows = unfeaturised(events, existing)
-    newest = rows.orderBy(F.col("timestamp").desc_nulls_last(), F.col("_id").desc_nulls_last()).limit(limit)
+    newest = top_k(rows, [F.col("timestamp").desc_nulls_last(), F.col("_id").desc_nulls_last()], limit)
     desc = F.lower(F.coalesce(F.col("rule_description"), F.lit("")))
     http = F.lit(False)
     for marker in HTTP_MARKERS:

@@ -129,3 +129,23 @@ def running_sums(
         *df.columns,
         *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"{prefix}{v}") for v in value_cols],
     )
+
+
+# Up to this many rows a top-k is left to Spark's TakeOrderedAndProject, which
+# keeps k rows per task and merges them in one task.
+SMALL_TOP_K = 10_000
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows under ``order`` (a total order), without funnelling tasks x k rows into one task.
+
+    Small k uses ``orderBy().limit()``. For large k the rows are counted: when
+    all fit they are returned as they are; otherwise the distributed rank
+    selects them.
+    """
+    if k <= SMALL_TOP_K:
+        return df.orderBy(*order).limit(k)
+    if df.count() <= k:
+        return df
+    ranked = rank_rows(df.withColumn("_all", F.lit(0)), ["_all"], order, "_top_rank")
+    return ranked.where(F.col("_top_rank") <= k).drop("_all", "_top_rank")

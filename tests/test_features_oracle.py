@@ -71,3 +71,21 @@ def test_base_features_rerun_adds_nothing(spark, sf_dir, tmp_path):
     first = features.build_base_features(spark, sf_dir, store_dir=store).count()
     second = features.build_base_features(spark, sf_dir, store_dir=store).count()
     assert first > 0 and second == 0
+
+
+@pytest.mark.parametrize("small_top_k", [10, 10_000])
+def test_delta_features_limit_takes_the_newest(spark, sf_dir, monkeypatch, small_top_k):
+    from alertlake.operators import ranking
+    from alertlake.operators.features import delta_features
+    from alertlake.sources.tables import read_table
+
+    monkeypatch.setattr(ranking, "SMALL_TOP_K", small_top_k)
+    events = read_table(spark, sf_dir, "alert_events")
+    existing = read_table(spark, sf_dir, "feature_rows")
+    candidates = sorted(
+        ((r.timestamp, r._id) for r in events.join(existing.select(existing.id.alias("_id")), "_id", "left_anti")
+         .where("_id IS NOT NULL").select("timestamp", "_id").collect()),
+        key=lambda t: ((t[0] is not None, t[0] or ""), t[1]), reverse=True)
+    for k in (50, len(candidates) - 7, len(candidates) + 1):
+        got = sorted(r.id for r in delta_features(events, existing, k).select("id").collect())
+        assert got == sorted(c[1] for c in candidates[:k]), k
