@@ -28,7 +28,7 @@ from alertlake.operators.features import align_features, feature_list
 from alertlake.sources import schemas
 from alertlake.sources.sinks import write_report_csv
 from alertlake.sources.store import SnapshotTable, upsert_by_id
-from alertlake.sources.tables import Tables, work_dir
+from alertlake.sources.tables import Tables, table_fingerprint, work_dir
 
 SCORES = "model string, id string, risk_score double, risk_bucket string, scored_at string"
 METHODS = {"rf": "isotonic", "brf": "sigmoid"}
@@ -65,25 +65,39 @@ def fit_calibrated(train: DataFrame, cols, kind: str, n_trees: int = 300, max_de
     return fo.calibrated_cv(train, cols, lambda d: fitter(d), METHODS[kind], cv, seed)
 
 
+# Fitted models of this process, keyed by the training tables' files and the
+# training parameters, so jobs that need the same model train it once.
+_FITTED: dict = {}
+TRAINING_TABLES = ("feature_rows", "alert_labels", "alert_events")
+
+
+def trained_model(spark: SparkSession, tables_dir: str, kind: str, n_trees: int = 300, max_depth=None,
+                  cv: int = 5, seed: int = 42, frac: float = 0.8):
+    """(calibrated model, train, test, feature columns) for the time split of ``tables_dir``."""
+    train, test, cols = split_training(spark, tables_dir, frac)
+    key = (id(spark), table_fingerprint(spark, tables_dir, TRAINING_TABLES), kind, n_trees, max_depth, cv, seed,
+           frac)
+    if key not in _FITTED:
+        _FITTED[key] = fit_calibrated(train, cols, kind, n_trees, max_depth, cv, seed)
+    return _FITTED[key], train, test, cols
+
+
 def train_random_forest(spark: SparkSession, tables_dir: str, n_trees: int = 300, max_depth=None, cv: int = 5,
                         seed: int = 42) -> DataFrame:
     """Class-weighted forest with isotonic calibration; calibrated scores of the test rows."""
-    train, test, cols = split_training(spark, tables_dir)
-    model = fit_calibrated(train, cols, "rf", n_trees, max_depth, cv, seed)
+    model, _, test, _ = trained_model(spark, tables_dir, "rf", n_trees, max_depth, cv, seed)
     return model.predict(test).select("id", "score")
 
 
 def train_balanced_forest(spark: SparkSession, tables_dir: str, n_trees: int = 300, max_depth: int = 20,
                           cv: int = 5, seed: int = 42) -> DataFrame:
     """Balanced forest with Platt calibration; calibrated scores of the test rows."""
-    train, test, cols = split_training(spark, tables_dir)
-    model = fit_calibrated(train, cols, "brf", n_trees, max_depth, cv, seed)
+    model, _, test, _ = trained_model(spark, tables_dir, "brf", n_trees, max_depth, cv, seed)
     return model.predict(test).select("id", "score")
 
 
 def _calibration_view(spark, tables_dir, kind, n_trees, cv, seed) -> DataFrame:
-    train, test, cols = split_training(spark, tables_dir)
-    model = fit_calibrated(train, cols, kind, n_trees, None, cv, seed)
+    model, _, test, cols = trained_model(spark, tables_dir, kind, n_trees, None if kind == "rf" else 20, cv, seed)
     scored = model.predict(test)
     uncal = None
     for i, m in enumerate(model.models):
@@ -183,11 +197,10 @@ def feature_importance(spark: SparkSession, tables_dir: str, n_trees: int = 300,
     """Importances per (model, feature) averaged over each model's fitted folds, descending;
     each model's earlier rows in the importance table are replaced."""
     store_dir = store_dir or work_dir(spark, "model_store")
-    train, _, cols = split_training(spark, tables_dir)
     trained_at = _now()
     rows = []
     for kind in ("rf", "brf"):
-        model = fit_calibrated(train, cols, kind, n_trees, None, cv, seed)
+        model, _, _, cols = trained_model(spark, tables_dir, kind, n_trees, None if kind == "rf" else 20, cv, seed)
         for name, value in fo.forest_importances(model.models, cols):
             rows.append((kind, name, value, trained_at))
     new = spark.createDataFrame(rows, schemas.FEATURE_IMPORTANCE)
@@ -234,8 +247,8 @@ def register_model(spark: SparkSession, tables_dir: str, model: str = "rf", n_tr
     """Train, save (pipelines, calibrators, ordered feature list), reload, evaluate the reloaded
     model on the test rows and append its metrics row; returns that row."""
     store_dir = store_dir or work_dir(spark, "model_store")
-    train, test, cols = split_training(spark, tables_dir)
-    fitted = fit_calibrated(train, cols, model, n_trees, None, cv, seed)
+    fitted, train, test, cols = trained_model(spark, tables_dir, model, n_trees, None if model == "rf" else 20,
+                                              cv, seed)
     return _register(spark, store_dir, model, fitted, train, test, cols)
 
 
@@ -248,8 +261,8 @@ def calibration_report(spark: SparkSession, tables_dir: str, model: str = "rf",
     calibrated model on the time-split test rows, written as CSV reports; returned in long form."""
     store_dir = store_dir or work_dir(spark, "model_store")
     t = Tables(spark, tables_dir)
-    train, test, cols = split_training(spark, tables_dir)
-    fitted = fit_calibrated(train, cols, model, n_trees, None, cv, seed)
+    fitted, train, test, cols = trained_model(spark, tables_dir, model, n_trees, None if model == "rf" else 20,
+                                              cv, seed)
     path = f"{store_dir}/models/{model}/report"
     save_model(spark, fitted, path, METHODS[model])
     scored = load_model(spark, path).predict(test)
@@ -290,13 +303,13 @@ def train_risk_models(spark: SparkSession, tables_dir: str, n_trees: int = 300,
 
     store_dir = store_dir or work_dir(spark, "model_store")
     t = Tables(spark, tables_dir)
-    train, test, cols = split_training(spark, tables_dir)
     metrics = None
     scored_at = _now()
     scores = SnapshotTable(spark, f"{store_dir}/scores", SCORES)
     all_scores = None
     for kind in ("rf", "brf"):
-        fitted = fit_calibrated(train, cols, kind, n_trees, None, cv, seed)
+        fitted, train, test, cols = trained_model(spark, tables_dir, kind, n_trees, None if kind == "rf" else 20,
+                                                  cv, seed)
         row = _register(spark, store_dir, kind, fitted, train, test, cols)
         metrics = row if metrics is None else metrics.unionByName(row)
         s = score_features(fitted, t.feature_rows).select(F.lit(kind).alias("model"), "id", "risk_score",
@@ -327,14 +340,13 @@ def score_and_publish_delta(spark: SparkSession, tables_dir: str, batch: int = 5
 
     store_dir = store_dir or work_dir(spark, "model_store")
     t = Tables(spark, tables_dir)
-    train, _, cols = split_training(spark, tables_dir)
     thresholds = sc.latest_threshold(t.model_metrics)
     scored_at = _now()
     current = t.alert_scores.select("model", "id", "risk_score", "risk_bucket", "scored_at")
     new_rows = None
     for kind in ("rf", "brf"):
         todo = sc.score_rows_unscored(t.feature_rows, t.alert_scores, kind, batch)
-        fitted = fit_calibrated(train, cols, kind, n_trees, None, cv, seed)
+        fitted, _, _, _ = trained_model(spark, tables_dir, kind, n_trees, None if kind == "rf" else 20, cv, seed)
         s = score_features(fitted, todo, "zero")
         thr = thresholds.where(F.col("model") == kind).select("best_thr").first()
         med = max(0.5, float(thr.best_thr)) if thr and thr.best_thr is not None else 0.5

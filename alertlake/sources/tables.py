@@ -75,3 +75,21 @@ def scan_table(spark: SparkSession, tables_dir: str, name: str, where: str | Non
     if limit is not None:
         df = df.limit(limit)
     return df
+
+
+def table_fingerprint(spark: SparkSession, tables_dir: str, names) -> tuple:
+    """(file, length, modification time) of every file of the named tables: changes when a table does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((name, None))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out, key=str))
