@@ -89,3 +89,29 @@ def test_delta_features_limit_takes_the_newest(spark, sf_dir, monkeypatch, small
     for k in (50, len(candidates) - 7, len(candidates) + 1):
         got = sorted(r.id for r in delta_features(events, existing, k).select("id").collect())
         assert got == sorted(c[1] for c in candidates[:k]), k
+
+
+@pytest.mark.parametrize("policy,null_value", [("zero", 0.0), ("sentinel", -1.0)])
+def test_align_features_by_hand(spark, sf_dir, policy, null_value):
+    import json
+    import os
+
+    import duckdb
+
+    metrics = os.path.join(sf_dir, "model_metrics.parquet")
+    names = json.loads(duckdb.sql(f"SELECT features_json FROM '{metrics}' WHERE model = 'rf' "
+                                  "ORDER BY trained_at DESC LIMIT 1").fetchall()[0][0])
+    rows_path = os.path.join(sf_dir, "feature_rows.parquet")
+    rel = duckdb.sql(f"SELECT * FROM '{rows_path}'")
+    cols = rel.columns
+    expected = []
+    for r in rel.fetchall():
+        d = dict(zip(cols, r))
+        expected.append((d["id"], tuple(float(d[n]) if d.get(n) is not None else (null_value if n in d else 0.0)
+                                        for n in names)))
+    got = [(r.id, tuple(r.features)) for r in features.align_features(spark, sf_dir, policy=policy).collect()]
+    assert sorted(got, key=_id_key) == sorted(expected, key=_id_key)
+
+
+def _id_key(t):
+    return t[0] is None, t[0] or "", t[1]
