@@ -231,7 +231,7 @@ def _register(spark, store_dir, kind, model, train, test, cols) -> DataFrame:
     path = f"{store_dir}/models/{kind}/{trained_at.replace(':', '')}"
     save_model(spark, model, path, METHODS[kind])
     reloaded = load_model(spark, path)
-    scored = reloaded.predict(test)
+    scored = reloaded.predict(test).checkpoint(eager=True)
     m = evaluate_scores(scored, kind)
     row = [(kind, trained_at, m["auc"], m["ap"], m["best_f1"], m["best_thr"], train.count(), m["n_test"],
             m["pos_rate_test"], json.dumps(cols))]
@@ -266,7 +266,9 @@ def calibration_report(spark: SparkSession, tables_dir: str, model: str = "rf",
     path = f"{store_dir}/models/{model}/report"
     save_model(spark, fitted, path, METHODS[model])
     scored = load_model(spark, path).predict(test)
-    ls = scored.select(F.lit(model).alias("model"), "id", F.col("score").alias("s"), F.col("is_important").alias("y"))
+    # The fold models run once; every report below reads the scored rows.
+    ls = scored.select(F.lit(model).alias("model"), "id", F.col("score").alias("s"),
+                       F.col("is_important").alias("y")).checkpoint(eager=True)
     stored = sc.latest_threshold(t.model_metrics).where(F.col("model") == model).select("eval_thr").first()
     thr = float(stored.eval_thr) if stored else 0.5
     bins = ev.reliability_bins(ls)
