@@ -317,6 +317,8 @@ def train_risk_models(spark: SparkSession, tables_dir: str, n_trees: int = 300,
         s = score_features(fitted, t.feature_rows).select(F.lit(kind).alias("model"), "id", "risk_score",
                                                           F.lit(scored_at).alias("scored_at"))
         all_scores = s if all_scores is None else all_scores.unionByName(s)
+    # Predict once; the quantile cut-offs below read the scores several times.
+    all_scores = all_scores.checkpoint(eager=True)
     legacy = all_scores.select("model", "id", "risk_score", F.lit(None).cast("string").alias("risk_bucket"),
                                "scored_at", *[F.lit(None).cast(ty).alias(c) for c, ty in
                                               (("pred_proba", "double"), ("pred_class", "int"), ("actual", "int"),
