@@ -98,6 +98,10 @@ def running_sums(
     ``df`` must hold at most one row per (group, key), as after a groupBy.
     """
     group_cols = list(group_cols)
+    # The input is read for its size, its quantiles, block totals and the sums:
+    # write it once rather than recompute its upstream aggregate four times.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     n = df.count()
     blocks = max(1, min(MAX_BLOCKS, -(-n // ROWS_PER_BLOCK)))
     if blocks > 1:
