@@ -187,34 +187,46 @@ def trend_overlay(rf_trend: DataFrame, brf_trend: DataFrame) -> DataFrame:
     ).orderBy(F.col("time_bucket").asc_nulls_first())
 
 
+CASE_KEYS = ["minute", "rule_description", "srcip", "dstip"]
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, keys):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def alert_cases(scored: DataFrame, min_score: float = 0.0, limit: int = 100, since=None, until=None) -> DataFrame:
     """Group alerts into cases by (minute, description, source, destination).
 
     n rows, max score (rounded; bucket from the unrounded maximum), last seen
-    timestamp; the largest, highest-scoring cases first.
+    timestamp; the largest, highest-scoring cases first. The grouping keeps
+    only fixed-width aggregates so it runs as a hash aggregate; the text
+    maximum ``last_seen`` is computed afterwards for the ``limit`` chosen cases
+    only, whose keys are broadcast (at most ``limit`` rows).
     """
-    rows = filter_alerts(scored, min_score=min_score, since=since, until=until)
-    cases = rows.groupBy(
-        time_bucket("timestamp", "minute").alias("minute"), "rule_description", "srcip", "dstip"
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("risk_score").alias("_max"),
-        F.max("timestamp").alias("last_seen"),
-    )
-    return (
-        cases.select(
-            "minute", "rule_description", "srcip", "dstip", "n",
-            F.round("_max", 4).alias("max_score"),
-            profile_bucket("_max", "report").alias("bucket"),
-            "last_seen",
-        )
-        .orderBy(
-            F.col("n").desc(), F.col("max_score").desc_nulls_last(), F.col("minute").asc_nulls_first(),
-            F.col("rule_description").asc_nulls_first(), F.col("srcip").asc_nulls_first(),
-            F.col("dstip").asc_nulls_first(),
-        )
-        .limit(limit)
+    rows = filter_alerts(scored, min_score=min_score, since=since, until=until).select(
+        time_bucket("timestamp", "minute").alias("minute"), "rule_description", "srcip", "dstip", "risk_score",
+        "timestamp",
     )
+    cases = rows.groupBy(*CASE_KEYS).agg(F.count(F.lit(1)).alias("n"), F.max("risk_score").alias("_max"))
+    order = [
+        F.col("n").desc(), F.col("max_score").desc_nulls_last(), F.col("minute").asc_nulls_first(),
+        F.col("rule_description").asc_nulls_first(), F.col("srcip").asc_nulls_first(),
+        F.col("dstip").asc_nulls_first(),
+    ]
+    top = cases.select(
+        *CASE_KEYS, "n", F.round("_max", 4).alias("max_score"), profile_bucket("_max", "report").alias("bucket"),
+    ).orderBy(*order).limit(limit)
+    keys = F.broadcast(top.select(*CASE_KEYS))
+    chosen = rows.join(keys, _null_safe_on(rows, keys, CASE_KEYS), "left_semi")
+    last = chosen.groupBy(*CASE_KEYS).agg(F.max("timestamp").alias("last_seen"))
+    # ``last`` has one row per chosen case: at most ``limit`` rows.
+    last = F.broadcast(last)
+    joined = top.join(last, _null_safe_on(top, last, CASE_KEYS), "left")
+    return joined.select(*[top[k] for k in CASE_KEYS], "n", "max_score", "bucket", "last_seen").orderBy(*order)
 
 
 def alert_volume(alerts: DataFrame, granularity: str = "hour", since=None, until=None) -> DataFrame:
