@@ -185,20 +185,22 @@ def triage_efficiency(topk: DataFrame) -> DataFrame:
 
 
 def precision_recall_at(scored_labeled: DataFrame, windowed: DataFrame, thr: float = 0.32) -> DataFrame:
-    """TP/FP/FN, precision, recall and F1 of one model at ``thr``; null when undefined."""
-    spans = windowed.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.min("timestamp").alias("_min_ts"), F.max("timestamp").alias("_max_ts")
-    )
-    rows = scored_labeled.join(spans, "id", "inner")
+    """TP/FP/FN, precision, recall and F1 of one model at ``thr``; null when undefined.
+
+    ``scored_labeled`` holds the model's labelled score rows that have an alert
+    in the window; the time span is the least and greatest timestamp text of
+    those alerts, found with one global aggregate over a semi join.
+    """
     s, y = F.col("risk_score"), F.col("is_important")
-    agg = rows.agg(
+    counts = scored_labeled.agg(
         _count_if((s >= thr) & (y == 1)).alias("tp"),
         _count_if((s >= thr) & (y == 0)).alias("fp"),
         _count_if((s < thr) & (y == 1)).alias("fn"),
         F.count(F.lit(1)).alias("n"),
-        F.min("_min_ts").alias("from_ts"),
-        F.max("_max_ts").alias("to_ts"),
     )
+    span = windowed.join(scored_labeled.select("id"), "id", "left_semi").agg(
+        F.min("timestamp").alias("from_ts"), F.max("timestamp").alias("to_ts"))
+    agg = counts.crossJoin(span)  # one row each
     p = _divnull(F.col("tp"), F.col("tp") + F.col("fp"))
     r = _divnull(F.col("tp"), F.col("tp") + F.col("fn"))
     return agg.select(
