@@ -218,7 +218,7 @@ def mitre_missing(enriched: DataFrame) -> DataFrame:
     )
 
 
-SURVEY_STATEMENTS = ["statement_2_1", "statement_2_2", "statement_2_3", "statement_2_4", "statement_2_5"]
+STATEMENT_COLUMNS = ["statement_2_1", "statement_2_2", "statement_2_3", "statement_2_4", "statement_2_5"]
 
 
 def survey_styles(responses: DataFrame) -> DataFrame:
@@ -227,7 +227,7 @@ def survey_styles(responses: DataFrame) -> DataFrame:
     def q(c: str) -> Column:
         return F.when(F.col(c) == "True", 1.0).when(F.col(c) == "False", 0.0).otherwise(0.5)
 
-    q1, q2, q3, q4, q5 = (q(c) for c in SURVEY_STATEMENTS)
+    q1, q2, q3, q4, q5 = (q(c) for c in STATEMENT_COLUMNS)
     analytic = q1 + q4 + q5
     intuitive = q2 + q3
     balance = analytic - intuitive
