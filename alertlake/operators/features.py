@@ -126,13 +126,15 @@ def burst_counts(events: DataFrame) -> DataFrame:
         numeric_int("dstport").alias("_port"),
         ((F.col("srcip").isNotNull()) & (F.col("srcip") != "") & F.col("timestamp").isNotNull()).alias("_ok"),
     )
-    eligible = base.where("_ok")
-    per_src = eligible.groupBy("srcip", "hour_key").agg(
-        F.count(F.lit(1)).alias("src_hourly_count"),
+    # One partial-aggregated pass at (source, hour, destination, port) grain
+    # feeds both roll-ups; a hot source collapses to one row per port map-side.
+    fine = base.where("_ok").groupBy("srcip", "hour_key", "dstip", "_port").agg(F.count(F.lit(1)).alias("_c"))
+    per_src = fine.groupBy("srcip", "hour_key").agg(
+        F.sum("_c").alias("src_hourly_count"),
         F.count_distinct("_port").alias("src_distinct_dstport_hour"),
     )
-    per_pair = eligible.where(F.col("dstip").isNotNull()).groupBy("srcip", "dstip", "hour_key").agg(
-        F.count(F.lit(1)).alias("pair_hourly_count")
+    per_pair = fine.where(F.col("dstip").isNotNull()).groupBy("srcip", "dstip", "hour_key").agg(
+        F.sum("_c").alias("pair_hourly_count")
     )
     scored = (
         base.join(per_src, ["srcip", "hour_key"], "left")
