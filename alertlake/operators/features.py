@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from alertlake.functions.ip import prefix_private, with_parsed_ip
 from alertlake.functions.time import hour_of
+from alertlake.operators.joins import broadcast_if_small
 from alertlake.operators.ranking import top_k
 from alertlake.operators.triage import ascii_lower
 from alertlake.sources.schemas import BASE_FEATURE_COLUMNS, BURST_FEATURE_COLUMNS
@@ -192,7 +193,6 @@ def enrich_ips(events: DataFrame) -> DataFrame:
 
 def mitre_enrich(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Technique and tactic by lower-cased description (exact text match)."""
-    # The lookup is a curated dimension of a few dozen rows.
     lk = lookup.select(
         F.col("desc_key").alias("_key"), F.col("technique_id").alias("mitre_id"),
         F.col("tactic").alias("mitre_tactic"), F.col("technique").alias("mitre_technique"),
@@ -201,7 +201,7 @@ def mitre_enrich(events: DataFrame, lookup: DataFrame) -> DataFrame:
     rows = events.where(F.col("_id").isNotNull()).select(
         F.col("_id").alias("id"), "rule_description", F.lower("rule_description").alias("_key")
     )
-    return rows.join(F.broadcast(lk), "_key", "left").select(
+    return rows.join(broadcast_if_small(lk), "_key", "left").select(
         "id", "rule_description", "mitre_id", "mitre_tactic", "mitre_technique", "mitre_subtechnique", "mitre_url"
     )
 
@@ -265,6 +265,7 @@ def encode_categories(df: DataFrame, vocabulary: DataFrame, columns: Sequence[st
     out = df
     for c in columns:
         v = vocabulary.where(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
+        v = broadcast_if_small(v)
         out = out.join(v, out[c].cast("string") == v[f"_v_{c}"], "left")
         out = out.withColumn(suffix.get(c, f"{c}_code"), F.coalesce(F.col(f"_c_{c}"), F.lit(-1)).cast("int"))
         out = out.drop(f"_v_{c}", f"_c_{c}")
@@ -348,7 +349,8 @@ def event_features(events: DataFrame, lookup: DataFrame | None = None) -> DataFr
     )
     if lookup is not None:
         lk = lookup.select(F.col("desc_key").alias("_key"), F.col("technique_id").alias("mitre_id"))
-        base = base.withColumn("_key", F.lower("rule_description")).join(F.broadcast(lk), "_key", "left").drop("_key")
+        base = base.withColumn("_key", F.lower("rule_description")).join(broadcast_if_small(lk), "_key",
+                                                                          "left").drop("_key")
         mid = F.col("mitre_id")
         base = base.withColumn("mitre_missing", _flag(
             mid.isNull() | (F.trim(F.regexp_replace(mid, r"\s", " ")) == "") | (F.lower(mid) == "null"))).drop(

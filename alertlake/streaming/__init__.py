@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous ingest, online scoring, staging fill."""
