@@ -79,3 +79,17 @@ def test_classification_strips_tabs_and_carriage_returns(spark):
     df = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
     got = [r.status for r in ig.classify_lines(df).orderBy("line_no").collect()]
     assert got == ["object", "empty", "not_object", "invalid_json"]
+
+
+def test_stream_score_restart_adds_nothing(spark, sf_dir, tmp_path):
+    store = str(tmp_path / "scores")
+    first = streaming.stream_score_alerts(spark, sf_dir, store_dir=store)
+    rows = sorted((r.id, r.risk_score, r.risk_bucket) for r in first.collect())
+    again = streaming.stream_score_alerts(spark, sf_dir, store_dir=store)
+    assert sorted((r.id, r.risk_score, r.risk_bucket) for r in again.collect()) == rows
+    published = read_table(spark, sf_dir, "alert_scores").where("model = 'published'")
+    ids = {r.id for r in published.select("id").collect()}
+    stored = {r._id for r in read_table(spark, sf_dir, "alert_events").where("_id IS NOT NULL").collect()}
+    assert {r[0] for r in rows} == ids | stored
+    for _, score, bucket in rows:
+        assert score is None or 0.0 <= score <= 1.0
