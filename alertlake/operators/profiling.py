@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.functions.buckets import mean_rounded
+from alertlake.operators.ranking import rank_rows
 
 PROFILE_SCHEMA = (
     "table_name string, row_count bigint, min_ts string, max_ts string, avg_score double, min_score double, "
@@ -45,16 +46,20 @@ def _top_values(name: str, df: DataFrame, column: str, limit: int | None, null_a
     counts = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
     order = [F.col("n").desc(), F.col("value").asc_nulls_first()]
     if limit is not None:
+        # A distributed top-k, then a rank over at most ``limit`` rows.
         counts = counts.orderBy(*order).limit(limit)
-    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+        ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    else:
+        ranked = rank_rows(counts.withColumn("_all", F.lit(0)), ["_all"], order, "rank").withColumn(
+            "rank", F.col("rank").cast("int"))
     return ranked.select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "value", "n", "rank")
 
 
 def profile_top_values(tables: Sequence[tuple[str, DataFrame]], n: int = 10) -> DataFrame:
     """Bucket distribution and the n most frequent source and destination addresses per table.
 
-    Each top-n list is a distributed top-k; only bucket lists, whose values
-    are the four risk buckets and null, are ranked whole.
+    Each top-n list is a distributed top-k; bucket lists are ranked whole
+    with the distributed rank.
     """
     parts = []
     for name, df in tables:

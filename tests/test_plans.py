@@ -23,14 +23,28 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _single_task_funnels(plan):
+    """Lines of the plan that move all rows into one task, other than global aggregates and limits."""
+    lines = plan.splitlines()
+    bad = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line:
+            continue
+        below = "\n".join(lines[i + 1:i + 4])
+        if re.search(r"HashAggregate\(keys=\[\]|ObjectHashAggregate\(keys=\[\]|SortAggregate\(key=\[\]"
+                     r"|TakeOrderedAndProject|LocalLimit|GlobalLimit|CollectLimit", below):
+            continue
+        bad.append(line.strip())
+    return bad
+
+
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_no_python_udf_and_no_global_window(spark, sf_dir, module, name):
-    plan = _plan(getattr(module, name)(spark, sf_dir))
+def test_no_python_udf_and_no_single_task_stage(spark, sf_dir, module, name):
+    df = getattr(module, name)(spark, sf_dir)
+    df.collect()
+    plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # A window without partition keys runs in one task; it is allowed only above a limit.
-    for match in re.finditer(r"Window \[.*?\], \[\], \[", plan):
-        below = plan[match.end():]
-        assert re.search(r"TakeOrderedAndProject|GlobalLimit|CollectLimit", below.split("Exchange", 2)[0] + below[:2000]), name
+    assert _single_task_funnels(plan) == [], name
 
 
 def _formatted(df):
