@@ -6,17 +6,24 @@ import pytest
 
 from alertlake.plans import evaluation, features, ingest, profiling, scoring, training, triage
 
-JOBS = [
-    (triage, "alert_cases"), (triage, "alert_queue"), (triage, "top_sources"), (triage, "score_trend"),
-    (triage, "trend_overlay"), (triage, "alert_volume"), (triage, "top_alert_types"), (triage, "repeat_alerts"),
-    (triage, "unscored_count"), (triage, "recent_high_risk"), (triage, "score_monitor"),
-    (evaluation, "ranked_alerts"), (evaluation, "topk_metrics"), (evaluation, "cumulative_recall"),
-    (evaluation, "roc_auc"), (evaluation, "pr_curve"), (evaluation, "best_f1_threshold"),
-    (features, "build_burst_features"), (features, "enrich_ips"), (features, "online_features"),
-    (features, "encode_categories"), (ingest, "ingest_load_report"), (ingest, "field_coverage"),
-    (scoring, "quantile_buckets"), (scoring, "pick_backlog"), (profiling, "profile_top_values"),
-    (training, "time_split"), (training, "stratified_folds"),
-]
+TRIAGE = ["alert_cases", "alerts_view", "alerts_with_inbox", "alerts_with_scores", "canonical_scores",
+          "scores_with_events", "model_scores_union", "labeled_alerts", "recent_high_risk", "alert_queue",
+          "alert_count", "bucket_counts", "score_stats", "score_monitor", "top_sources", "score_trend",
+          "trend_overlay", "alert_volume", "top_alert_types", "repeat_alerts", "score_distribution",
+          "scoring_freshness", "unscored_count", "rule_frequency", "top_attackers", "top_false_positive_rules"]
+EVALUATION = ["label_balance", "labels_by_level", "score_by_class", "ranked_alerts", "cumulative_recall",
+              "topk_metrics", "fp_reduction", "triage_efficiency", "precision_recall_at", "roc_auc",
+              "average_precision", "pr_curve", "best_f1_threshold", "confusion_matrix", "classification_report",
+              "reliability_bins", "model_summary"]
+FEATURES = ["build_base_features", "build_delta_features", "build_burst_features", "online_features", "enrich_ips",
+            "mitre_enrich", "mitre_missing", "survey_styles", "survey_style_counts", "encode_categories",
+            "impute_features", "align_features"]
+JOBS = ([(triage, n) for n in TRIAGE] + [(evaluation, n) for n in EVALUATION] + [(features, n) for n in FEATURES]
+        + [(training, n) for n in ["training_set", "time_split", "stratified_split", "stratified_folds"]]
+        + [(ingest, n) for n in ["ingest_load_report", "alert_line_rejects", "field_coverage"]]
+        + [(scoring, n) for n in ["bucketize_scores", "quantile_buckets", "latest_threshold", "pick_backlog",
+                                  "minmax_scores"]]
+        + [(profiling, n) for n in ["profile_table", "profile_top_values", "sample_alerts"]])
 
 
 def _plan(df):
