@@ -48,11 +48,22 @@ def label_balance(labeled: DataFrame) -> DataFrame:
     )
     return agg.select(
         "total", "important", (F.col("total") - F.col("important")).alias("not_important"),
-        F.when(F.col("total") == 0, F.lit(0.0))
-        .otherwise(F.bround(F.col("important") * 100.0 / F.col("total"), 2)).alias("pct_important"),
+        percent_half_even(F.col("important"), F.col("total"), 2).alias("pct_important"),
     )
 
 
+def percent_half_even(part: Column, whole: Column, digits: int = 2) -> Column:
+    """100 * part / whole rounded to ``digits`` decimals, ties to even, in exact integer arithmetic; 0 when whole is 0."""
+    scale = 10 ** digits
+    num = part.cast("long") * (100 * scale)
+    den = whole.cast("long")
+    q = ((num - num % den) / den).cast("long")
+    r = num % den
+    up = (2 * r > den) | ((2 * r == den) & (q % 2 == 1))
+    rounded = q + F.when(up, 1).otherwise(0)
+    return F.when(den == 0, F.lit(0.0)).otherwise(rounded.cast("double") / scale)
+
+
 def labels_by_level(labeled: DataFrame) -> DataFrame:
     """Important and unimportant counts per rule level."""
     return (
@@ -127,8 +138,8 @@ def cumulative_recall(ranked: DataFrame, max_k: float = 0.20, step: float = 0.01
     )
     hits = _hits_at(ranked, cuts, ["method", "i"])
     return hits.select(
-        "method", F.round("k", 4).alias("k"), F.col("cut").cast("bigint").alias("cut"),
-        F.when(F.col("pos") == 0, F.lit(0.0)).otherwise(F.round(F.col("hits") / F.col("pos"), 4)).alias("recall"),
+        "method", F.bround("k", 4).alias("k"), F.col("cut").cast("bigint").alias("cut"),
+        F.when(F.col("pos") == 0, F.lit(0.0)).otherwise(F.bround(F.col("hits") / F.col("pos"), 4)).alias("recall"),
     )
 
 
@@ -146,9 +157,9 @@ def topk_metrics(ranked: DataFrame, k: float = 0.10, methods: Sequence[str] = ME
     return hits.select(
         "method", F.col("n").alias("total"), F.col("pos").alias("important"),
         F.col("cut").cast("bigint").alias("topk_count"), F.col("hits").cast("bigint").alias("topk_important"),
-        F.round(_div0(F.col("hits"), F.col("pos")), 4).alias("recall"),
-        F.round(precision, 4).alias("precision"),
-        F.when(base_rate == 0, F.lit(0.0)).otherwise(F.round(precision / base_rate, 2)).alias("lift"),
+        F.bround(_div0(F.col("hits"), F.col("pos")), 4).alias("recall"),
+        F.bround(precision, 4).alias("precision"),
+        F.when(base_rate == 0, F.lit(0.0)).otherwise(F.bround(precision / base_rate, 2)).alias("lift"),
     )
 
 

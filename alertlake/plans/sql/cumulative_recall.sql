@@ -23,6 +23,6 @@ WITH alerts AS (
 ), c AS (
   SELECT *, least(greatest(1, CAST(round_even(n * k, 0) AS BIGINT)), n) AS cut FROM g
 )
-SELECT method, round(k, 4) AS k, cut,
-       CASE WHEN pos = 0 THEN 0 ELSE round((SELECT count(*) FROM r WHERE r.method = c.method AND r.rank <= c.cut AND r.y = 1) / pos, 4) END AS recall
+SELECT method, round_even(k, 4) AS k, cut,
+       CASE WHEN pos = 0 THEN 0 ELSE round_even((SELECT count(*) FROM r WHERE r.method = c.method AND r.rank <= c.cut AND r.y = 1) / pos, 4) END AS recall
 FROM c

@@ -26,9 +26,9 @@ WITH alerts AS (
   SELECT c.*, (SELECT count(*) FROM r WHERE r.method = c.method AND r.rank <= c.cut AND r.y = 1) AS hits FROM c
 ), tk AS (
   SELECT o, method, n AS total, pos AS important, cut AS topk_count, hits AS topk_important,
-         round(CASE WHEN pos = 0 THEN 0 ELSE hits / pos END, 4) AS recall,
-         round(CASE WHEN cut = 0 THEN 0 ELSE hits / cut END, 4) AS precision,
-         CASE WHEN n = 0 OR pos = 0 THEN 0 ELSE round((hits / cut) / (pos / n), 2) END AS lift
+         round_even(CASE WHEN pos = 0 THEN 0 ELSE hits / pos END, 4) AS recall,
+         round_even(CASE WHEN cut = 0 THEN 0 ELSE hits / cut END, 4) AS precision,
+         CASE WHEN n = 0 OR pos = 0 THEN 0 ELSE round_even((hits / cut) / (pos / n), 2) END AS lift
   FROM h
 )
 SELECT method, total, important, topk_count, topk_important, recall, precision, lift FROM tk ORDER BY o

@@ -10,5 +10,6 @@ WITH alerts AS (
 )
 SELECT count(*) AS total, count(*) FILTER (WHERE is_important = 1) AS important,
        count(*) FILTER (WHERE is_important <> 1) AS not_important,
-       CASE WHEN count(*) = 0 THEN 0.0 ELSE round_even(100.0 * count(*) FILTER (WHERE is_important = 1) / count(*), 2) END AS pct_important
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE round_even(CAST(count(*) FILTER (WHERE is_important = 1) AS DECIMAL(38, 0)) * 100 / count(*), 2) END AS pct_important
 FROM lab

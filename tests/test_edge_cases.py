@@ -85,3 +85,15 @@ def test_survey_all_missing_is_balanced(spark):
     df = spark.createDataFrame([(1, "an", None, None, None, None, None, None)], struct_of(SURVEY_RESPONSES))
     r = ft.survey_styles(df).first()
     assert (r.analytic_score, r.intuitive_score, r.cognitive_balance, r.cognitive_style) == (1.5, 1.0, 0.5, "Balanced")
+
+
+def test_rounding_ties_go_to_even(spark):
+    # 1 of 32 is 0.03125 exactly: half-even gives 0.0312; 1 of 800 is 0.125 percent: 0.12
+    rows = [("rf", i + 1, str(i), float(100 - i), 1 if i == 0 else 0) for i in range(320)]
+    ranked = spark.createDataFrame(rows, "method string, rank bigint, id string, rank_key double, y int")
+    out = {r.method: r for r in ev.topk_metrics(ranked, k=0.1).collect()}
+    assert out["rf"].precision == 0.0312
+    df = spark.createDataFrame([(1, 800)], "a long, b long")
+    assert df.select(ev.percent_half_even(F.col("a"), F.col("b"))).first()[0] == 0.12
+    df = spark.createDataFrame([(3, 800), (1, 3), (0, 0)], "a long, b long")
+    assert [r[0] for r in df.select(ev.percent_half_even(F.col("a"), F.col("b"))).collect()] == [0.38, 33.33, 0.0]
