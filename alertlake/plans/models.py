@@ -178,16 +178,16 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 5, n_tr
 
 
 def cv_summary(per_fold: DataFrame) -> DataFrame:
-    """Per-fold rows followed by each model's mean and sample standard deviation (4 decimals)."""
+    """Per-fold rows followed by each model's mean and sample standard deviation (4 decimals, half to even)."""
     metrics = ["f1", "precision", "recall"]
     folds = per_fold.select("model", F.concat(F.lit("fold "), F.col("fold").cast("string")).alias("row"),
                             *metrics, F.lit(None).cast("bigint").alias("folds"))
     agg = per_fold.groupBy("model").agg(*[F.avg(m).alias(f"mean_{m}") for m in metrics],
                                         *[F.stddev_samp(m).alias(f"std_{m}") for m in metrics],
                                         F.count(F.lit(1)).alias("folds"))
-    mean = agg.select("model", F.lit("mean").alias("row"), *[F.round(f"mean_{m}", 4).alias(m) for m in metrics],
+    mean = agg.select("model", F.lit("mean").alias("row"), *[F.bround(f"mean_{m}", 4).alias(m) for m in metrics],
                       "folds")
-    std = agg.select("model", F.lit("std").alias("row"), *[F.round(f"std_{m}", 4).alias(m) for m in metrics],
+    std = agg.select("model", F.lit("std").alias("row"), *[F.bround(f"std_{m}", 4).alias(m) for m in metrics],
                      "folds")
     return folds.unionByName(mean).unionByName(std)
 
