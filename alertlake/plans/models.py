@@ -24,7 +24,7 @@ from alertlake.models.registry import load_model, save_model
 from alertlake.models.training import feature_columns, stratified_folds, time_split, training_rows
 from alertlake.operators import evaluation as ev
 from alertlake.operators import scoring as sc
-from alertlake.operators.features import align_features, feature_list
+from alertlake.operators.features import align_features
 from alertlake.sources import schemas
 from alertlake.sources.sinks import write_report_csv
 from alertlake.sources.store import SnapshotTable, upsert_by_id
