@@ -57,13 +57,3 @@ def mean_rounded(c, digits: int) -> Column:
     lies exactly on a half rounds the same way on every run and cluster size.
     """
     return F.round(F.avg(_col(c).cast("decimal(30,18)")), digits).cast("double")
-
-
-def round_half_up(c, digits: int) -> Column:
-    """SQL rounding, half away from zero (``round``)."""
-    return F.round(_col(c), digits)
-
-
-def round_half_even(c, digits: int) -> Column:
-    """Python rounding, half to even (``bround``)."""
-    return F.bround(_col(c), digits)

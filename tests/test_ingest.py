@@ -159,3 +159,24 @@ def test_mapped_alerts_distinct_by_hash(spark, tables, tmp_path):
     got = ingest.ingest_mapped_alerts(spark, tables, store_dir=str(tmp_path / "mapped"))
     rows = {r._hash: (r._id, r.srcip, r.dstport, r.raw_timestamp, r.full_log) for r in got.collect()}
     assert rows == expected
+
+
+def test_read_alert_lines_from_text_files(spark, tmp_path):
+    from alertlake.sources.ingest import read_alert_lines
+
+    # made-up feed lines for the test
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "a.json").write_text('{"id": "1"}\n\n{"id": "2"}\n')
+    rows = read_alert_lines(spark, str(feed)).orderBy("line_no").collect()
+    assert [r.line for r in rows] == ['{"id": "1"}', "", '{"id": "2"}']
+    assert [r.line_no for r in rows] == sorted(r.line_no for r in rows)
+    assert all(r.file_path.endswith("a.json") for r in rows)
+
+
+def test_scan_table_predicate_and_limit(spark, sf_dir):
+    from alertlake.sources.tables import scan_table
+
+    df = scan_table(spark, sf_dir, "alert_scores", where="model = 'rf' AND risk_score >= 0.5", limit=7)
+    rows = df.collect()
+    assert len(rows) == 7 and all(r.model == "rf" and r.risk_score >= 0.5 for r in rows)
