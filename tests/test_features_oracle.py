@@ -1,6 +1,7 @@
 """Feature and training-table jobs against their reference SQL."""
 
 import ipaddress
+import os
 
 import pytest
 
@@ -53,17 +54,22 @@ def test_online_features_use_minus_one_for_invalid(spark, odd_dir):
     from alertlake.operators.views import alerts_view
     from alertlake.sources.tables import Tables
 
+    def num(v):
+        return float(v) if v is not None else -1.0
+
     expected = []
     for a in alerts_view(Tables(spark, odd_dir).alert_events).collect():
         if a.id is None:
             continue
-        value, private = _python_ip(a.source_ip)
+        s_val, s_priv = _python_ip(a.source_ip)
+        d_val, d_priv = _python_ip(a.destination_ip)
         hour = (a.timestamp or "")[11:13]
-        expected.append((a.id, float(int(value)) if value is not None else -1.0,
-                         float(private) if private is not None else -1.0,
-                         float(int(hour)) if len(hour) == 2 and hour.isdigit() else -1.0))
-    got = [(r.id, r.srcip_int, r.src_private, r.hour) for r in features.online_features(spark, odd_dir).collect()]
-    assert sorted(got) == sorted(expected)
+        nmap = 1.0 if "nmap" in (a.rule_description or "").lower() else 0.0
+        expected.append((a.id, num(a.rule_level), nmap, num(s_priv), num(d_priv),
+                         float(int(hour)) if len(hour) == 2 and hour.isdigit() else -1.0,
+                         num(int(s_val) if s_val is not None else None), num(int(d_val) if d_val is not None else None)))
+    got = [tuple(r) for r in features.online_features(spark, odd_dir).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
 
 
 def test_base_features_rerun_adds_nothing(spark, sf_dir, tmp_path):
@@ -115,3 +121,34 @@ def test_align_features_by_hand(spark, sf_dir, policy, null_value):
 
 def _id_key(t):
     return t[0] is None, t[0] or "", t[1]
+
+
+def _int_or_none(text):
+    if text is None:
+        return None
+    if text and (text.isdigit() or (text[0] in "+-" and text[1:].isdigit())):
+        return int(text)
+    return None
+
+
+def test_delta_features_by_hand(spark, odd_dir, tmp_path):
+    import duckdb
+
+    ev_path = os.path.join(odd_dir, "alert_events.parquet")
+    fr_path = os.path.join(odd_dir, "feature_rows.parquet")
+    rel = duckdb.sql(f"SELECT * FROM '{ev_path}' WHERE _id IS NOT NULL AND _id NOT IN "
+                     f"(SELECT id FROM '{fr_path}' WHERE id IS NOT NULL)")
+    cols = rel.columns
+    expected = []
+    for r in rel.fetchall():
+        d = dict(zip(cols, r))
+        desc = (d["rule_description"] or "").lower()
+        http = int(any(m in desc for m in ("http ", "http-", "http:")))
+        expected.append((
+            d["_id"], d["timestamp"], d["rule_level"], d["rule_description"], d["srcip"], d["dstip"],
+            _int_or_none(d["srcport"]), _int_or_none(d["dstport"]), d["proto"], d["agent_id"], d["agent_name"],
+            d["decoder_name"], *[int(w in desc) for w in ("nmap", "ssh", "brute", "dns")], http, int("https" in desc),
+            _python_ip(d["srcip"])[1], _python_ip(d["dstip"])[1],
+        ))
+    got = [tuple(r) for r in features.build_delta_features(spark, odd_dir, store_dir=str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
