@@ -180,3 +180,10 @@ def test_scan_table_predicate_and_limit(spark, sf_dir):
     df = scan_table(spark, sf_dir, "alert_scores", where="model = 'rf' AND risk_score >= 0.5", limit=7)
     rows = df.collect()
     assert len(rows) == 7 and all(r.model == "rf" and r.risk_score >= 0.5 for r in rows)
+
+
+@pytest.mark.parametrize("name", ["ingest_load_report", "alert_line_rejects", "field_coverage"])
+def test_ingest_jobs_match_reference_sql(spark, tables, name):
+    from tests.oracle import assert_matches
+
+    assert_matches(getattr(ingest, name)(spark, tables), tables, name)
