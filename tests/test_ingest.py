@@ -182,9 +182,10 @@ def test_scan_table_predicate_and_limit(spark, sf_dir):
     assert len(rows) == 7 and all(r.model == "rf" and r.risk_score >= 0.5 for r in rows)
 
 
-@pytest.mark.parametrize("name", ["ingest_load_report", "alert_line_rejects", "field_coverage", "ingest_alert_lines"])
+@pytest.mark.parametrize("name", ["ingest_load_report", "alert_line_rejects", "field_coverage", "ingest_alert_lines",
+                                  "ingest_mapped_alerts"])
 def test_ingest_jobs_match_reference_sql(spark, tables, name, tmp_path):
     from tests.oracle import assert_matches
 
-    kwargs = {"store_dir": str(tmp_path / "store")} if name == "ingest_alert_lines" else {}
+    kwargs = {"store_dir": str(tmp_path / "store")} if name.startswith("ingest_") and name != "ingest_load_report" else {}
     assert_matches(getattr(ingest, name)(spark, tables, **kwargs), tables, name)
