@@ -93,3 +93,10 @@ def test_stream_score_restart_adds_nothing(spark, sf_dir, tmp_path):
     assert {r[0] for r in rows} == ids | stored
     for _, score, bucket in rows:
         assert score is None or 0.0 <= score <= 1.0
+
+
+def test_stream_ingest_matches_reference_sql(spark, sf_dir, tmp_path):
+    from tests.oracle import assert_matches
+
+    assert_matches(streaming.stream_ingest_alerts(spark, sf_dir, store_dir=str(tmp_path / "store")), sf_dir,
+                   "stream_ingest_alerts")
