@@ -102,15 +102,14 @@ def ranked_alerts(labeled: DataFrame, eligible: DataFrame) -> DataFrame:
     return ranked.select("method", "rank", "id", "rank_key", "y")
 
 
-def _method_stats(ranked: DataFrame, methods: Sequence[str]) -> DataFrame:
-    spark = ranked.sparkSession
-    names = spark.createDataFrame([(m,) for m in methods], "method string")
-    stats = ranked.groupBy("method").agg(
-        F.count(F.lit(1)).alias("n"), _count_if(F.col("y") == 1).alias("pos")
-    )
-    return names.join(stats, "method", "left").select(
-        "method", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("pos", F.lit(0)).alias("pos")
-    )
+def _method_stats(ranked: DataFrame, methods: Sequence[str]) -> list[tuple[str, int, int]]:
+    """(method, n, pos) for every listed method: one small aggregate, one row per method."""
+    got = {
+        r["method"]: (int(r["n"]), int(r["pos"]))
+        for r in ranked.groupBy("method").agg(F.count(F.lit(1)).alias("n"),
+                                              _count_if(F.col("y") == 1).alias("pos")).collect()
+    }
+    return [(m, *got.get(m, (0, 0))) for m in methods]
 
 
 def _hits_at(ranked: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,21 +118,22 @@ def _hits_at(ranked: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFra
     # ``cuts`` holds one row per method and grid point: a few dozen rows.
     hits = positives.join(F.broadcast(cuts.select(*keys, "cut")), "method").where(F.col("rank") <= F.col("cut"))
     counted = hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("hits"))
-    return cuts.join(counted, list(keys), "left").withColumn("hits", F.coalesce("hits", F.lit(0)))
+    return cuts.join(F.broadcast(counted), list(keys), "left").withColumn("hits", F.coalesce("hits", F.lit(0)))
 
 
 def cumulative_recall(ranked: DataFrame, max_k: float = 0.20, step: float = 0.01,
                       methods: Sequence[str] = METHODS) -> DataFrame:
     """Recall within the top fraction k for k on a grid up to ``max_k``."""
     spark = ranked.sparkSession
-    grid = []
-    i = 1
-    while i * step <= max_k + 1e-9:
-        grid.append((i, i * step))
-        i += 1
-    g = spark.createDataFrame(grid, "i int, k double")
-    stats = _method_stats(ranked, methods).where(F.col("n") > 0)
-    cuts = stats.crossJoin(F.broadcast(g)).withColumn(
+    rows = []
+    for method, n, pos in _method_stats(ranked, methods):
+        if n == 0:
+            continue
+        i = 1
+        while i * step <= max_k + 1e-9:
+            rows.append((method, i, i * step, n, pos))
+            i += 1
+    cuts = spark.createDataFrame(rows, "method string, i int, k double, n bigint, pos bigint").withColumn(
         "cut", F.least(F.greatest(F.lit(1), F.bround(F.col("n") * F.col("k"), 0).cast("bigint")), F.col("n"))
     )
     hits = _hits_at(ranked, cuts, ["method", "i"])
@@ -145,7 +145,8 @@ def cumulative_recall(ranked: DataFrame, max_k: float = 0.20, step: float = 0.01
 
 def topk_metrics(ranked: DataFrame, k: float = 0.10, methods: Sequence[str] = METHODS) -> DataFrame:
     """Totals, hits, recall, precision and lift within each method's top k."""
-    stats = _method_stats(ranked, methods)
+    spark = ranked.sparkSession
+    stats = spark.createDataFrame(_method_stats(ranked, methods), "method string, n bigint, pos bigint")
     cuts = stats.withColumn(
         "cut",
         F.when(F.col("n") == 0, F.lit(0)).otherwise(
