@@ -17,6 +17,7 @@ JOBS = {
     "survey_style_counts": features,
     "encode_categories": features,
     "impute_features": features,
+    "align_features": features,
     "training_set": training,
     "time_split": training,
 }
