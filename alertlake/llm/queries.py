@@ -15,6 +15,8 @@ from alertlake.llm import (
     compression_classifier,
     compression_rules,
     exact_dedup,
+    language_model,
+    license_scan,
     line_runs,
     mixing,
     packing,
@@ -86,3 +88,16 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop the lines that at least ten documents share."""
     cleaned = line_runs.drop_common_lines(read_documents(spark, tables_dir), min_docs=10, min_chars=1)
     return cleaned.select("document.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the licence family of every paragraph that speaks of a licence."""
+    return license_scan.scan(read_documents(spark, tables_dir), license_scan.train(spark))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by models learned from the documents not held out."""
+    scored = language_model.score(read_documents(spark, tables_dir), ~held_out(7))
+    return scored.select("document.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").select(
+        "doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

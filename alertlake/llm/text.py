@@ -33,7 +33,7 @@ def binary_texts(array: pa.Array) -> pa.Array:
     return pc.fill_null(array.cast(pa.large_binary()), b"")
 
 
-def slices(batch: pa.RecordBatch, texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple]:
+def slices(batch: pa.RecordBatch | pa.Table, texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple]:
     """Consecutive (rows of batch, their texts) of at most ``max_bytes`` of text, at least one row each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) if len(texts) else np.zeros(0)
     start = 0
