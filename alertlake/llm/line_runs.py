@@ -77,7 +77,9 @@ def drop_common_lines(
         runs.add(lines.select("key.*"))
 
     places = keyed.select("doc_id", "row_hash", F.posexplode("keys").alias("place", "key")).select("doc_id", "row_hash", "place", "key.*")
-    marked = places.join(runs.common().withColumn("common", F.lit(True)), KEY, "left")
+    # Stored, so that both sides of the join are shuffled and a very frequent line can be split over many tasks.
+    common = stored(runs.common().withColumn("common", F.lit(True)), "line_runs")
+    marked = places.join(common, KEY, "left")
     # A set, because rows repeated in full have the same places.
     drops = marked.groupBy("doc_id", "row_hash").agg(
         F.sort_array(F.collect_set(F.struct("place", F.coalesce("common", F.lit(False)).alias("common")))).alias("marks")
