@@ -20,6 +20,7 @@ from alertlake.llm import (
     line_runs,
     mixing,
     packing,
+    repeated_passages,
     simhash,
 )
 from alertlake.sources.tables import table_path
@@ -101,3 +102,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("document.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").select(
         "doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every byte covered by a 400-byte string that also starts anywhere else in the corpus."""
+    cleaned = repeated_passages.remove_repeats(read_documents(spark, tables_dir), length=400)
+    return cleaned.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
