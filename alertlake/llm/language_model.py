@@ -24,7 +24,9 @@ from alertlake.llm.storage import stored
 from alertlake.llm.text import Bytes, binary_texts, column, slices, text_hash
 
 ORDER = 4
-BLOCK_BYTES = 24 << 20
+# Text scored together, and the part of it whose bytes are held as numbers at a time.
+BLOCK_BYTES = 12 << 20
+PART_BYTES = 1 << 20
 TRIE_SHARDS = 512
 
 # Bytes that UTF-8 never uses: one stands before each text, one is predicted after its end.
@@ -173,7 +175,7 @@ def _keys(table: pa.Table) -> pa.Table:
     codes, parents, words = _words(texts)
     counts = np.append(np.bincount(codes, weights=learn[parents], minlength=len(words)), learn.sum())
     found, done = [], 0
-    for _, part in slices(table, texts):
+    for _, part in slices(table, texts, PART_BYTES):
         grams, sizes = _grams(part)
         coded = pa.array(grams).dictionary_encode()
         weights = np.repeat(learn[done: done + len(part)], sizes)
@@ -203,7 +205,7 @@ def _scored(table: pa.Table, answers: pa.Table, train_tokens: int, vocabulary: i
     valued = answers.filter(pc.is_valid(answers.column("gram")))
     grams_known, values = valued.column("gram").combine_chunks(), valued.column("value").to_numpy()
     scores = []
-    for _, part in slices(table, texts):
+    for _, part in slices(table, texts, PART_BYTES):
         grams, sizes = _grams(part)
         found = values[pc.index_in(pa.array(grams), value_set=grams_known).to_numpy()]
         scores.append(np.add.reduceat(found, np.cumsum(sizes) - sizes))
