@@ -8,7 +8,8 @@ Sorting the suffixes of a whole corpus would move every byte hundreds of times,
 2. Runs that are equal as a whole are repeated as a whole. Copies of documents end here.
 3. What is left are runs that share an anchor but differ, at the edges of repeated passages. Their text is brought
    together by anchor and their windows are sorted deep-shallow; windows of one class are repeated. An anchor with very
-   many different runs is split into shards of bounded size, which compare their windows by digest afterwards.
+   many different runs is split into shards of bounded size. Across shards, units of neighbouring windows are compared
+   by what all their windows contain, and only where that occurs again by the digests of the windows themselves.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from alertlake.llm.text import Bytes, binary_texts, column, slices, text_hash
 
 ANCHOR_BYTES = 128
 SHARD_RUNS = 2048
+UNIT_WINDOWS = 16
 CHUNK_BYTES = 4 << 20
 UNION = ["first", "second"]  # two hashes of all bytes of a run's windows
 
@@ -45,12 +47,12 @@ def remove_repeats(
     kind = docs.select(column(doc_id)).schema[0].dataType.simpleString()
     keyed = docs.select(column(doc_id).alias("doc_id"), text_hash(text).alias("row_hash"), column(text).cast("string").alias("text"))
     runs = stored(keyed.mapInArrow(
-        lambda batches: _runs(batches, length), f"doc_id {kind}, row_hash long, start long, n long, anchor long, first long, second long"
+        lambda batches: _runs(batches, length), f"doc_id {kind}, row_hash long, start long, n long, lead long, anchor long, first long, second long"
     ), "repeated_passages")
     anchors = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_passages")
     runs = stored(runs.join(anchors, "anchor", "left_semi"), "repeated_passages")
     unions = stored(runs.groupBy(*UNION).agg(
-        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("anchor", "doc_id", "row_hash", "start", "n")]
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("anchor", "doc_id", "row_hash", "start", "n", "lead")]
     ), "repeated_passages")
     repeated = runs.join(unions.where("copies > 1").select(*UNION), UNION, "left_semi").select("doc_id", "row_hash", "start", "n")
     spans = repeated.union(_edges(keyed, unions, length))
@@ -75,7 +77,7 @@ def _edges(keyed: DataFrame, unions: DataFrame, length: int) -> DataFrame:
     groups = unions.groupBy("anchor").agg(F.count(F.lit(1)).alias("size"), F.min("copies").alias("least"))
     groups = stored(groups.where("size > 1 and least = 1").select("anchor", F.ceil(F.col("size") / SHARD_RUNS).alias("shards")), "repeated_passages")
     wanted = unions.join(groups, "anchor").select(
-        "doc_id", "row_hash", F.struct("start", "n", "anchor", F.pmod("first", "shards").alias("shard"), "shards", (F.col("copies") == 1).alias("single")).alias("run")
+        "doc_id", "row_hash", F.struct("start", "n", "lead", "anchor", F.pmod("first", "shards").alias("shard"), "shards", (F.col("copies") == 1).alias("single")).alias("run")
     ).groupBy("doc_id", "row_hash").agg(F.collect_set("run").alias("runs"))
     # Rows repeated in full have the same runs; one of them is enough.
     whole = F.col("text").cast("binary")
@@ -85,12 +87,16 @@ def _edges(keyed: DataFrame, unions: DataFrame, length: int) -> DataFrame:
     kind = keyed.schema["doc_id"].dataType.simpleString()
     found = stored(together.mapInArrow(
         lambda batches: _compared(batches, length),
-        f"doc_id {kind}, row_hash long, start long, n long, single boolean, first long, second long",
+        f"doc_id {kind}, row_hash long, start long, n long, single boolean, first long, second long, "
+        "windows array<struct<place: long, one: long, two: long>>",
     ), "repeated_passages")
     settled = found.where("first is null").select("doc_id", "row_hash", "start", "n")
-    same = Window.partitionBy(*UNION)
-    across = found.where("first is not null").withColumn("places", F.count(F.lit(1)).over(same)).where("places > 1 and single")
-    return settled.union(across.select("doc_id", "row_hash", "start", "n"))
+    units = found.where("first is not null")
+    met = stored(units.groupBy(*UNION).count().where("count > 1").select(*UNION), "repeated_passages")
+    windows = units.join(met, UNION, "left_semi").select("doc_id", "row_hash", "single", F.explode("windows").alias("window"))
+    same = Window.partitionBy("window.one", "window.two")  # one row per shard at most
+    across = windows.withColumn("shards", F.count(F.lit(1)).over(same)).where("shards > 1 and single")
+    return settled.union(across.select("doc_id", "row_hash", "window.place", F.lit(1).cast("long")))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -109,7 +115,7 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
                 taken = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").take(taken), rows.column("row_hash").take(taken), pa.array(start + begin), *map(pa.array, found)],
-                    ["doc_id", "row_hash", "start", "n", "anchor", "first", "second"],
+                    ["doc_id", "row_hash", "start", "n", "lead", "anchor", "first", "second"],
                 )
 
 
@@ -128,7 +134,7 @@ def _chunk_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     start, n = start[inside[start]], n[inside[start]]
     stop = start + n + length - 1
     hashes = ranks[anchor[start]], first.of(start, stop), second.of(start, stop)
-    return text[start], start - offsets[text[start]], n, *[h.view(np.int64) for h in hashes]
+    return text[start], start - offsets[text[start]], n, anchor[start] - start, *[h.view(np.int64) for h in hashes]
 
 
 def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -176,18 +182,26 @@ def _same_in(rows: pa.Table, length: int) -> pa.RecordBatch:
     new[1:] &= ~(again[:-1] & (piece[1:] == piece[:-1]))
     begin = np.flatnonzero(new)
     many = np.bincount(np.cumsum(new)[again] - 1, minlength=len(begin)) if len(begin) else np.zeros(0, np.int64)
-    # Windows of split anchors are shown to the other shards, one of each class.
+    # Windows of split anchors are shown to the other shards, one of each class, in units placed by their anchor.
     shown = np.flatnonzero((rows.column("shards").to_numpy()[piece] > 1) & (classes == np.arange(len(classes))))
-    digests = [RollingHash(flat.data, seed).of(starts[shown], starts[shown] + length).view(np.int64) for seed in (1, 2)] if len(shown) else [np.zeros(0, np.int64)] * 2
-    chosen = np.concatenate([begin, shown])
-    taken = pa.array(piece[chosen])
+    ahead = rows.column("lead").to_numpy()[piece[shown]] - inner[shown]  # from the window to its anchor
+    unit = np.flatnonzero(np.diff(ahead // UNIT_WINDOWS, prepend=-1 << 40).astype(bool) | np.diff(piece[shown], prepend=-1).astype(bool))
+    cores = starts[shown[unit]] + ahead[unit] % UNIT_WINDOWS
+    digests = [RollingHash(flat.data, seed) for seed in (1, 2)] if len(shown) else []
+    core_digests = [d.of(cores, cores + length - UNIT_WINDOWS + 1).view(np.int64) for d in digests] or [np.zeros(0, np.int64)] * 2
+    window_digests = [d.of(starts[shown], starts[shown] + length).view(np.int64) for d in digests] or [np.zeros(0, np.int64)] * 2
+
+    chosen = np.concatenate([begin, shown[unit]])
+    places = rows.column("start").to_numpy()[piece] + inner
+    windows = pa.StructArray.from_arrays([pa.array(x) for x in (places[shown], *window_digests)], ["place", "one", "two"])
+    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([np.zeros(len(begin), np.int64), unit, [len(shown)]]), pa.int32()), windows)
+    ids = rows.select(["doc_id", "row_hash"]).take(pa.array(piece[chosen])).combine_chunks()
     none = pa.nulls(len(begin), pa.int64())
-    ids = rows.select(["doc_id", "row_hash"]).take(taken).combine_chunks()
     return pa.RecordBatch.from_arrays(
-        [ids.column(0).combine_chunks(), ids.column(1).combine_chunks(), pa.array(rows.column("start").to_numpy()[piece[chosen]] + inner[chosen]),
-         pa.array(np.concatenate([many, np.ones(len(shown), np.int64)]).astype(np.int64)), pa.array(single[piece[chosen]]),
-         *[pa.concat_arrays([none, pa.array(d)]) for d in digests]],
-        ["doc_id", "row_hash", "start", "n", "single", *UNION],
+        [ids.column(0).combine_chunks(), ids.column(1).combine_chunks(), pa.array(places[chosen]),
+         pa.array(np.concatenate([many, np.zeros(len(unit), np.int64)]).astype(np.int64)), pa.array(single[piece[chosen]]),
+         *[pa.concat_arrays([none, pa.array(d)]) for d in core_digests], lists],
+        ["doc_id", "row_hash", "start", "n", "single", *UNION, "windows"],
     )
 
 
