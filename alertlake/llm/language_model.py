@@ -168,12 +168,23 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[padded[ORDER:] != START], sizes + 1
 
 
+def _word_counts(table: pa.Table, texts: pa.Array, learn: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of a block and their counts in its training texts; the word "" is the end token."""
+    found, done = [pa.table({"word": pa.array([""], pa.large_string()), "n": pa.array([float(learn.sum())])})], 0
+    for _, part in slices(table, texts, PART_BYTES):
+        codes, parents, words = _words(part)
+        counts = np.bincount(codes, weights=learn[done + parents], minlength=len(words))
+        found.append(pa.table({"word": words, "n": pa.array(counts, pa.float64())}))
+        done += len(part)
+    merged = pa.concat_tables(found).group_by("word").aggregate([("n", "sum")]).combine_chunks()
+    return merged.column("word").combine_chunks().cast(pa.string()), merged.column("n_sum").to_numpy().copy()
+
+
 def _keys(table: pa.Table) -> pa.Table:
-    """The distinct words and grams of a block with their counts in its training texts; the word "" is the end token."""
+    """The distinct words and grams of a block with their counts in its training texts."""
     learn = table.column("learn").to_numpy()
     texts = binary_texts(table.column("text").combine_chunks())
-    codes, parents, words = _words(texts)
-    counts = np.append(np.bincount(codes, weights=learn[parents], minlength=len(words)), learn.sum())
+    words, counts = _word_counts(table, texts, learn)
     found, done = [], 0
     for _, part in slices(table, texts, PART_BYTES):
         grams, sizes = _grams(part)
@@ -185,7 +196,7 @@ def _keys(table: pa.Table) -> pa.Table:
     gram_counts = np.bincount(places, weights=np.concatenate([f[1] for f in found]))
     return pa.table({
         "block": pa.array(np.full(len(counts) + len(grams), table.column("block")[0].as_py(), np.int64)),
-        "word": pa.concat_arrays([words.cast(pa.string()), pa.array([""]), pa.nulls(len(grams), pa.string())]),
+        "word": pa.concat_arrays([words, pa.nulls(len(grams), pa.string())]),
         "gram": pa.concat_arrays([pa.nulls(len(counts), pa.int64()), pa.array(grams)]),
         "n": pa.array(np.concatenate([counts, gram_counts]).astype(np.int64)),
     })
@@ -193,27 +204,27 @@ def _keys(table: pa.Table) -> pa.Table:
 
 def _scored(table: pa.Table, answers: pa.Table, train_tokens: int, vocabulary: int) -> pa.Table:
     """Score the texts of a block from the values it asked for."""
-    learn = table.column("learn").to_numpy()
     texts = binary_texts(table.column("text").combine_chunks())
-    codes, parents, words = _words(texts)
-    counts = np.append(np.bincount(codes, weights=learn[parents], minlength=len(words)), learn.sum())
+    names, counts = _word_counts(table, texts, table.column("learn").to_numpy())
     shared = answers.filter(pc.is_valid(answers.column("word")))
-    names = pa.concat_arrays([words.cast(pa.string()), pa.array([""])])
     counts[pc.index_in(shared.column("word").combine_chunks(), value_set=names).to_numpy()] = shared.column("value").to_numpy()
-    costs, many = np.log10((counts + 1) / (train_tokens + vocabulary + 1)), len(texts)
+    end = counts[pc.index(names, "").as_py()]
+    costs = np.log10((np.append(counts, end) + 1) / (train_tokens + vocabulary + 1))
 
     valued = answers.filter(pc.is_valid(answers.column("gram")))
     grams_known, values = valued.column("gram").combine_chunks(), valued.column("value").to_numpy()
-    scores = []
+    tokens, known, base, scores = [], [], [], []
     for _, part in slices(table, texts, PART_BYTES):
+        codes, parents, words = _words(part)
+        place, many = pc.index_in(words.cast(pa.string()), value_set=names).to_numpy()[codes], len(part)
+        tokens.append(np.bincount(parents, minlength=many) + 1)
+        known.append(np.bincount(parents[counts[place] > 0], minlength=many) + int(end > 0))
+        base.append(np.bincount(parents, weights=costs[place], minlength=many) + costs[-1])
         grams, sizes = _grams(part)
         found = values[pc.index_in(pa.array(grams), value_set=grams_known).to_numpy()]
         scores.append(np.add.reduceat(found, np.cumsum(sizes) - sizes))
     return pa.table({
-        "document": table.column("document"),
-        "n_tokens": pa.array(np.bincount(parents, minlength=many) + 1),
-        "n_known": pa.array(np.bincount(parents[counts[codes] > 0], minlength=many) + int(counts[-1] > 0)),
-        "train_tokens": pa.array(np.full(many, train_tokens, np.int64)),
-        "base_score": pa.array(np.bincount(parents, weights=costs[codes], minlength=many) + costs[-1]),
-        "score": pa.array(np.concatenate(scores)),
+        "document": table.column("document"), "n_tokens": pa.array(np.concatenate(tokens)), "n_known": pa.array(np.concatenate(known)),
+        "train_tokens": pa.array(np.full(len(texts), train_tokens, np.int64)),
+        "base_score": pa.array(np.concatenate(base)), "score": pa.array(np.concatenate(scores)),
     })

@@ -29,7 +29,7 @@ from alertlake.llm.text import Bytes, binary_texts, column, slices, text_hash
 ANCHOR_BYTES = 128
 SHARD_RUNS = 2048
 UNIT_WINDOWS = 16
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 UNION = ["first", "second"]  # two hashes of all bytes of a run's windows
 
 
@@ -207,21 +207,22 @@ def _same_in(rows: pa.Table, length: int) -> pa.RecordBatch:
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, spans = binary_texts(batch.column("text")), batch.column("spans")
-        sizes, removed, stretches, kept = [], [], [], []
-        for text, found in zip(texts, spans):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
-            gone = np.zeros(len(data) + 1, np.int64)
-            if found.is_valid:
-                start, n = (found.values.field(f).to_numpy() for f in ("start", "n"))
-                np.add.at(gone, start, 1)
-                np.add.at(gone, start + n + length - 1, -1)
-            gone = np.cumsum(gone)[:-1] > 0
-            sizes.append(len(data))
-            removed.append(int(gone.sum()))
-            stretches.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
-            kept.append(data[~gone].tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("document"), *[pa.array(x, pa.int64()) for x in (sizes, removed, stretches)], pa.array(kept, pa.binary())],
-            ["document", "n_bytes", "n_removed", "n_spans", "kept"],
-        )
+        for rows, texts in slices(batch, binary_texts(batch.column("text"))):
+            found = [_remaining(np.frombuffer(t.as_buffer(), np.uint8), spans, length) for t, spans in zip(texts, rows.column("spans"))]
+            sizes, removed, stretches, kept = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("document"), *[pa.array(x, pa.int64()) for x in (sizes, removed, stretches)], pa.array(kept, pa.binary())],
+                ["document", "n_bytes", "n_removed", "n_spans", "kept"],
+            )
+
+
+def _remaining(data: np.ndarray, spans: pa.Scalar, length: int) -> tuple[int, int, int, bytes]:
+    """A text's bytes, how many of them repeated windows cover, in how many stretches, and the others."""
+    if not spans.is_valid:
+        return len(data), 0, 0, data.tobytes()
+    start, n = (spans.values.field(f).to_numpy() for f in ("start", "n"))
+    cover = np.zeros(len(data) + 1, np.int32)
+    np.add.at(cover, start, 1)
+    np.add.at(cover, start + n + length - 1, -1)
+    gone = np.cumsum(cover)[:-1] > 0
+    return len(data), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), data[~gone].tobytes()
