@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Calendar validity of the date part is checked with try_to_date; the clock part
 # is checked by pattern (hours 00-23, minutes and seconds 00-59).
 _DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]"
-_WITH_SECONDS = _DATE_TIME + r":[0-5][0-9]$"
-_SECONDS_OPTIONAL = _DATE_TIME + r"(:[0-5][0-9])?$"
+_WITH_SECONDS = _DATE_TIME + r":[0-5][0-9]\z"
+_SECONDS_OPTIONAL = _DATE_TIME + r"(:[0-5][0-9])?\z"
 
 BUCKET_LENGTH = {"minute": 16, "hour": 13, "day": 10}
 
@@ -80,4 +80,4 @@ def in_window(c, since: str | None = None, until: str | None = None) -> Column:
 def hour_of(c) -> Column:
     """Characters 12-13 of the timestamp as an integer, null unless both are digits."""
     h = F.substring(_col(c), 12, 2)
-    return F.when(h.rlike(r"^[0-9]{2}$"), h.cast("int"))
+    return F.when(h.rlike(r"^[0-9]{2}\z"), h.cast("int"))

@@ -82,7 +82,7 @@ def grow_forest(features: DataFrame, columns: Sequence[str], n_trees: int = 200,
     row_hash = F.xxhash64(F.lit(seed), F.col(key), *[F.col(c) for c in columns])
     pool = features.select(key, *columns, row_hash.alias("_h"))
     if n > pool_target:
-        pool = pool.where((F.abs(F.col("_h")) % 1_000_000) < int(1_000_000 * pool_target / n))
+        pool = pool.where(F.abs(F.col("_h")) / 2.0**63 < pool_target / n)
     # Each tree draws its sample from the pool by its own hash order.
     per_tree = min(1.0, 2.0 * sample / max(1, min(n, pool_target)))
     trees = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))

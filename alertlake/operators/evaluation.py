@@ -237,7 +237,7 @@ def score_counts(ls: DataFrame) -> DataFrame:
     )
 
 
-def _all_models(scores: DataFrame) -> DataFrame:
+def all_models(scores: DataFrame) -> DataFrame:
     return scores.select("model").distinct()
 
 
@@ -250,7 +250,7 @@ def roc_auc(scores: DataFrame, labels: DataFrame) -> DataFrame:
         F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + 0.5 * F.col("neg"))).alias("_u"),
         F.sum("pos").alias("positives"), F.sum("neg").alias("_neg"),
     )
-    out = _all_models(scores).join(part, "model", "left")
+    out = all_models(scores).join(part, "model", "left")
     n = F.coalesce(F.col("positives"), F.lit(0)) + F.coalesce(F.col("_neg"), F.lit(0))
     return out.select(
         "model", n.cast("bigint").alias("n"), F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
@@ -275,7 +275,7 @@ def average_precision(scores: DataFrame, labels: DataFrame) -> DataFrame:
         F.sum(F.col("pos") * prec).alias("_s"), F.first("positives").alias("positives"),
         F.first("negatives").alias("_neg"),
     )
-    out = _all_models(scores).join(part, "model", "left")
+    out = all_models(scores).join(part, "model", "left")
     n = F.coalesce(F.col("positives"), F.lit(0)) + F.coalesce(F.col("_neg"), F.lit(0))
     return out.select(
         "model", n.cast("bigint").alias("n"), F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
@@ -291,7 +291,8 @@ def pr_curve(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return pts.select(
         "model", F.col("s").alias("threshold"), F.col("cum_pos").cast("bigint").alias("tp"),
         F.col("cum_neg").cast("bigint").alias("fp"), p.alias("precision"), r.alias("recall"),
-        F.when(p + r == 0, F.lit(0.0)).otherwise(2 * p * r / (p + r)).alias("f1"),
+        # One division, so that equal values are equal numbers.
+        _div0(2 * F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg") + F.col("positives")).alias("f1"),
     )
 
 
@@ -313,28 +314,32 @@ def best_f1_threshold(curve: DataFrame) -> DataFrame:
     )
 
 
-def _confusion_counts(ls: DataFrame, thr: float) -> DataFrame:
+def _confusion_counts(ls: DataFrame, thr: float, models: DataFrame | None) -> DataFrame:
+    """Counts per model; a model of ``models`` without labelled scores has zeros."""
     pred = F.col("s") >= thr
-    return ls.groupBy("model").agg(
+    counts = ls.groupBy("model").agg(
         _count_if(~pred & (F.col("y") == 0)).alias("tn"),
         _count_if(pred & (F.col("y") == 0)).alias("fp"),
         _count_if(~pred & (F.col("y") == 1)).alias("fn"),
         _count_if(pred & (F.col("y") == 1)).alias("tp"),
     )
+    if models is None:
+        return counts
+    return models.join(counts, "model", "left").fillna(0, ["tn", "fp", "fn", "tp"])
 
 
-def confusion_matrix(ls: DataFrame, thr: float = 0.5) -> DataFrame:
+def confusion_matrix(ls: DataFrame, thr: float = 0.5, models: DataFrame | None = None) -> DataFrame:
     """TN, FP, FN, TP with precision, recall and F1 (0 when undefined)."""
-    c = _confusion_counts(ls, thr)
+    c = _confusion_counts(ls, thr, models)
     p = _div0(F.col("tp"), F.col("tp") + F.col("fp"))
     r = _div0(F.col("tp"), F.col("tp") + F.col("fn"))
     return c.select("model", "tn", "fp", "fn", "tp", p.alias("precision"), r.alias("recall"),
                     _div0(2 * p * r, p + r).alias("f1"))
 
 
-def classification_report(ls: DataFrame, thr: float = 0.5) -> DataFrame:
+def classification_report(ls: DataFrame, thr: float = 0.5, models: DataFrame | None = None) -> DataFrame:
     """Per-class precision/recall/F1/support, accuracy, macro and weighted means."""
-    c = _confusion_counts(ls, thr)
+    c = _confusion_counts(ls, thr, models)
     tp, fp, fn, tn = (F.col(x) for x in ("tp", "fp", "fn", "tn"))
     p1, r1 = _div0(tp, tp + fp), _div0(tp, tp + fn)
     p0, r0 = _div0(tn, tn + fn), _div0(tn, tn + fp)

@@ -55,7 +55,7 @@ def leading_int(c) -> Column:
 def numeric_int(c) -> Column:
     """Integer of an all-digit text (optionally signed); null otherwise."""
     s = F.col(c) if isinstance(c, str) else c
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("int"))
 
 
 def unfeaturised(events: DataFrame, existing: DataFrame | None) -> DataFrame:

@@ -101,13 +101,13 @@ def best_f1_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, tables_dir: str, thr: float = 0.5) -> DataFrame:
     """Confusion matrix of each model's stored scores at a threshold."""
     t = Tables(spark, tables_dir)
-    return ev.confusion_matrix(ev.labelled_scores(t.alert_scores, t.alert_labels), thr)
+    return ev.confusion_matrix(ev.labelled_scores(t.alert_scores, t.alert_labels), thr, ev.all_models(t.alert_scores))
 
 
 def classification_report(spark: SparkSession, tables_dir: str, thr: float = 0.5) -> DataFrame:
     """Per-class and averaged precision, recall and F1 at a threshold."""
     t = Tables(spark, tables_dir)
-    return ev.classification_report(ev.labelled_scores(t.alert_scores, t.alert_labels), thr)
+    return ev.classification_report(ev.labelled_scores(t.alert_scores, t.alert_labels), thr, ev.all_models(t.alert_scores))
 
 
 def reliability_bins(spark: SparkSession, tables_dir: str, n_bins: int = 10) -> DataFrame:

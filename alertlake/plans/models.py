@@ -301,7 +301,7 @@ def train_risk_models(spark: SparkSession, tables_dir: str, n_trees: int = 300,
                       store_dir: str | None = None) -> DataFrame:
     """Train, calibrate, evaluate and register rf and brf; score every feature row with quantile
     buckets; publish the balanced model's scores. Returns the two new metrics rows."""
-    from alertlake.plans.scoring import publish_scores
+    from alertlake.plans.scoring import previously_published, publish_scores
 
     store_dir = store_dir or work_dir(spark, "model_store")
     t = Tables(spark, tables_dir)
@@ -329,27 +329,29 @@ def train_risk_models(spark: SparkSession, tables_dir: str, n_trees: int = 300,
                           ["model", "id"], "left")
     version = scores.commit(final)
     published = scores.read(version).where(F.col("model") == "brf")
-    previous = t.alert_scores.where(F.col("model") == "published")
-    publish_scores(spark, store_dir, published, previous)
+    publish_scores(spark, store_dir, published, previously_published(spark, store_dir, t.alert_scores))
     return metrics
 
 
-def score_and_publish_delta(spark: SparkSession, tables_dir: str, batch: int = 50_000, n_trees: int = 300,
+def score_and_publish_delta(spark: SparkSession, tables_dir: str, n_trees: int = 300,
                             cv: int = 5, seed: int = 42, publish: str = "brf",
                             store_dir: str | None = None) -> DataFrame:
-    """Per model, score only feature rows without a score of that model (nulls as 0), bucket with
+    """Per model, score every feature row without a score of that model (nulls as 0), bucket with
     the delta profile (Medium at max(0.5, the model's stored threshold)), upsert into the score
     table, then publish one model. Returns the rows scored in this run."""
-    from alertlake.plans.scoring import publish_scores
+    from alertlake.plans.scoring import previously_published, publish_scores
 
     store_dir = store_dir or work_dir(spark, "model_store")
     t = Tables(spark, tables_dir)
+    table = SnapshotTable(spark, f"{store_dir}/scores", SCORES)
+    stored = table.read()
     thresholds = sc.latest_threshold(t.model_metrics)
     scored_at = _now()
-    current = t.alert_scores.select("model", "id", "risk_score", "risk_bucket", "scored_at")
+    # Scores of earlier runs are in the store; the first run starts from the given table.
+    current = (t.alert_scores if stored is None else stored).select("model", "id", "risk_score", "risk_bucket", "scored_at")
     new_rows = None
     for kind in ("rf", "brf"):
-        todo = sc.score_rows_unscored(t.feature_rows, t.alert_scores, kind, batch)
+        todo = sc.score_rows_unscored(t.feature_rows, current, kind)
         fitted, _, _, _ = trained_model(spark, tables_dir, kind, n_trees, None if kind == "rf" else 20, cv, seed)
         s = score_features(fitted, todo, "zero")
         thr = thresholds.where(F.col("model") == kind).select("best_thr").first()
@@ -359,12 +361,11 @@ def score_and_publish_delta(spark: SparkSession, tables_dir: str, batch: int = 5
                      bucket("risk_score", crit, high, med).alias("risk_bucket"), F.lit(scored_at).alias("scored_at"))
         new_rows = s if new_rows is None else new_rows.unionByName(s)
     new_rows = new_rows.checkpoint(eager=True)
-    table = SnapshotTable(spark, f"{store_dir}/scores", SCORES)
     key = F.concat_ws("\u0001", "model", "id")
     merged = upsert_by_id(current.withColumn("_k", key), new_rows.withColumn("_k", key), "_k").drop("_k")
     version = table.commit(merged)
     published = table.read(version).where(F.col("model") == publish)
-    publish_scores(spark, store_dir, published, t.alert_scores.where(F.col("model") == "published"))
+    publish_scores(spark, store_dir, published, previously_published(spark, store_dir, t.alert_scores))
     return new_rows
 
 
@@ -378,7 +379,7 @@ def score_table_to_csv(spark: SparkSession, tables_dir: str, model_dir: str, out
     write the chosen columns, the score, the model path and the feature count as CSV.
     Returns the written table."""
     from alertlake.operators.features import event_features
-    from alertlake.sources.sinks import write_csv
+    from alertlake.sources.sinks import CSV_TEXT, write_csv
 
     t = Tables(spark, tables_dir)
     model = load_model(spark, model_dir)
@@ -401,4 +402,4 @@ def score_table_to_csv(spark: SparkSession, tables_dir: str, model_dir: str, out
     path = write_csv(out, out_dir or work_dir(spark, "scored_csv"))
     schema = ", ".join([f"{c} {frame.schema[c].dataType.simpleString()}" for c in keep_cols]
                        + [f"{prob_column} double", "model_path string", "n_features int"])
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_TEXT, multiLine=True).csv(path)

@@ -31,7 +31,7 @@ def test_fixed_and_configured_fallbacks(spark):
     lines = _lines(spark, ['{"id": "x", "data": {"srcip": ""}, "agent": {"ip": "10.0.0.9"}}'])
     objects = ig.classify_lines(lines).where("status = 'object'")
     assert ig.normalize_alerts(objects).first().srcip == "10.0.0.9"
-    assert ig.map_fields(objects, ig.load_field_map()).first().srcip == ""
+    assert ig.network_alerts(objects).first().srcip == ""
 
 
 def test_private_flags_and_ssh_rules(spark):
