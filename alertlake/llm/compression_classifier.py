@@ -42,9 +42,7 @@ def fit(labelled: DataFrame, text: str = "text", good: str = "good", examples: i
     """
     rows = labelled.select(column(text).alias("text"), column(good).cast("boolean").alias("good"))
     rows = rows.where(F.octet_length("text").between(1, EXAMPLE_BYTES) & F.col("good").isNotNull())
-    order = [F.xxhash64("text"), "text"]
-    taken = {c: [r["text"].encode() for r in rows.where(F.col("good") == c).orderBy(*order).limit(examples).collect()]
-             for c in (True, False)}
+    taken = {c: _examples(rows.where(F.col("good") == c), examples) for c in (True, False)}
     # Every third example is kept back to fit the curve.
     good_dictionary, bad_dictionary = (_dictionary([t for i, t in enumerate(taken[c]) if i % 3]) for c in (True, False))
     held = [(t, c) for c in (True, False) for t in taken[c][::3]]
@@ -67,6 +65,14 @@ def score(docs: DataFrame, model: Model, text: str = "text", carry: Sequence[str
     return map_texts(docs, text, carry, [("score", "double")], compute)
 
 
+def _examples(rows: DataFrame, most: int) -> list[bytes]:
+    """The distinct texts with the smallest hashes. Only hashes are sorted; only the chosen texts move."""
+    hashed = rows.select(F.xxhash64("text").alias("hash"), "text")
+    last = hashed.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    chosen = hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).collect()
+    return [r["text"].encode() for r in sorted(chosen, key=lambda r: r["hash"])]
+
+
 def _dictionary(texts: list[bytes]) -> bytes:
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
