@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alertlake.llm.storage import stored
 from alertlake.llm.text import column, map_texts
 
 # Training takes at most this many examples of each class, chosen by the hash of their text, of at most this size.
@@ -34,15 +35,19 @@ class Model:
     weights: tuple[float, ...]
 
 
-def fit(labelled: DataFrame, text: str = "text", good: str = "good", examples: int = EXAMPLES) -> Model:
-    """Build both dictionaries and the score curve from texts with a boolean column ``good``.
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", good: str = "good",
+        examples: int = EXAMPLES) -> Model:
+    """Build both dictionaries and the score curve from ``docs`` and the boolean column ``good`` that ``labels`` gives ids.
 
     At most ``examples`` texts of each class are brought to the driver. Rows without a text or a label are left out.
     With no examples of a class its dictionary is empty; with no examples at all every score is one half.
     """
-    rows = labelled.select(column(text).alias("text"), column(good).cast("boolean").alias("good"))
-    rows = rows.where(F.octet_length("text").between(1, EXAMPLE_BYTES) & F.col("good").isNotNull())
-    taken = {c: _examples(rows.where(F.col("good") == c), examples) for c in (True, False)}
+    # Labels meet hashes of the texts; only the chosen texts themselves ever move.
+    texts = docs.select(column(doc_id).alias("id"), F.xxhash64(column(text)).alias("hash"), column(text).alias("text"))
+    texts = texts.where(F.octet_length("text").between(1, EXAMPLE_BYTES))
+    marks = labels.select(column(doc_id).alias("id"), column(good).cast("boolean").alias("good")).where("good is not null")
+    known = stored(texts.select("id", "hash").join(marks, "id").select("hash", "good"), "labelled_texts")
+    taken = _examples(texts, known, examples)
     # Every third example is kept back to fit the curve.
     good_dictionary, bad_dictionary = (_dictionary([t for i, t in enumerate(taken[c]) if i % 3]) for c in (True, False))
     held = [(t, c) for c in (True, False) for t in taken[c][::3]]
@@ -50,7 +55,7 @@ def fit(labelled: DataFrame, text: str = "text", good: str = "good", examples: i
         return Model(good_dictionary, bad_dictionary, (0.0,) * 7)
     seen = _features(pa.array([t for t, _ in held], pa.large_binary()), good_dictionary, bad_dictionary)
     answers = np.array([c for _, c in held], float)
-    return Model(good_dictionary, bad_dictionary, tuple(_logistic(seen, answers, _class_weights(rows, answers))))
+    return Model(good_dictionary, bad_dictionary, tuple(_logistic(seen, answers, _class_weights(known, answers))))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", carry: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -65,12 +70,16 @@ def score(docs: DataFrame, model: Model, text: str = "text", carry: Sequence[str
     return map_texts(docs, text, carry, [("score", "double")], compute)
 
 
-def _examples(rows: DataFrame, most: int) -> list[bytes]:
-    """The distinct texts with the smallest hashes. Only hashes are sorted; only the chosen texts move."""
-    hashed = rows.select(F.xxhash64("text").alias("hash"), "text")
-    last = hashed.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
-    chosen = hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).collect()
-    return [r["text"].encode() for r in sorted(chosen, key=lambda r: r["hash"])]
+def _examples(texts: DataFrame, known: DataFrame, most: int) -> dict[bool, list[bytes]]:
+    """Of each class the distinct texts with the smallest hashes, in the order of their hashes."""
+    chosen = {
+        c: [r["hash"] for r in known.where(F.col("good") == c).select("hash").distinct().orderBy("hash").limit(most).collect()]
+        for c in (True, False)
+    }
+    wanted = texts.sparkSession.createDataFrame([(h,) for h in sorted({*chosen[True], *chosen[False]})], "hash long")
+    found = texts.join(F.broadcast(wanted), "hash").dropDuplicates(["hash"]).select("hash", "text").collect()
+    by_hash = {r["hash"]: r["text"].encode() for r in found}
+    return {c: [by_hash[h] for h in hashes] for c, hashes in chosen.items()}
 
 
 def _dictionary(texts: list[bytes]) -> bytes:

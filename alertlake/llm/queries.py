@@ -47,8 +47,8 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is of good quality, learned from the labelled documents not held out."""
     docs = read_documents(spark, tables_dir)
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    known = docs.where(~held_out(4)).join(labels, "doc_id").select("text", (F.col("quality") == 1).alias("good"))
-    scored = compression_classifier.score(docs, compression_classifier.fit(known))
+    known = labels.select("doc_id", (F.col("quality") == 1).alias("good"))
+    scored = compression_classifier.score(docs, compression_classifier.fit(docs.where(~held_out(4)), known))
     return scored.select(
         "document.doc_id", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     ).select("doc_id", held_out(4).alias("held_out"), "score", "predicted")

@@ -188,12 +188,14 @@ def test_compression_rules(docs, empty):
 def test_classifier_tells_held_out_texts_apart(spark, docs, empty):
     good = [(prose(80), True) for _ in range(150)]
     bad = [("".join(RANDOM.choice("#$%!?*") + w.upper() for w in prose(60).split()), False) for _ in range(150)]
-    model = compression_classifier.fit(spark.createDataFrame(good[:120] + bad[:120] + [(None, True), ("x", None)], "text string, good boolean"))
+    rows = [(i, *r) for i, r in enumerate(good[:120] + bad[:120] + [(None, True), ("x", None)])]
+    known = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    model = compression_classifier.fit(known.drop("good"), known.drop("text"))
     held = spark.createDataFrame(good[120:] + bad[120:], "text string, good boolean")
     rows = compression_classifier.score(held, model, carry=["good"]).select("document.good", "score").collect()
     assert sum((r.score >= 0.5) == r.good for r in rows) >= 57
     assert all(0 <= r.score <= 1 for r in compression_classifier.score(docs, model).collect())
-    assert compression_classifier.score(docs, compression_classifier.fit(empty.select("text", F.lit(True).alias("good")))).count() == len(ROWS)
+    assert compression_classifier.score(docs, compression_classifier.fit(empty, empty.select("doc_id", F.lit(True).alias("good")))).count() == len(ROWS)
 
 
 def test_language_model(spark, empty):
