@@ -55,6 +55,20 @@ def time_bucket(c, interval: str = "hour") -> Column:
     return F.when(ok, F.substring(s, 1, BUCKET_LENGTH[interval]))
 
 
+def event_time(c) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a timestamp text, missing seconds as 00; null when it is not a date and time."""
+    s = _spaced(c)
+    ok = s.rlike(_SECONDS_OPTIONAL) & _valid_date(s)
+    return F.when(ok, F.rpad(s, 19, ":00"))
+
+
+def seconds_of(time) -> Column:
+    """Seconds since 1970 of a ``yyyy-MM-dd HH:mm:ss`` text, whatever the session's time zone."""
+    t = _col(time)
+    hours, minutes, seconds = (F.substring(t, at, 2).cast("long") for at in (12, 15, 18))
+    return F.unix_date(F.substring(t, 1, 10).cast("date")) * F.lit(86400).cast("long") + hours * 3600 + minutes * 60 + seconds
+
+
 def in_window(c, since: str | None = None, until: str | None = None) -> Column:
     """Inclusive window on the first 19 characters, compared as text.
 

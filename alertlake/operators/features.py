@@ -206,16 +206,19 @@ def mitre_enrich(events: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def mitre_missing_id(column: str) -> Column:
+    """1 when a technique id is null, blank or the text "null", else 0."""
+    mid = F.col(column)
+    return _flag(mid.isNull() | (F.trim(F.regexp_replace(mid, r"\s", " ")) == "") | (F.lower(mid) == "null"))
+
+
 def mitre_missing(enriched: DataFrame) -> DataFrame:
     """missing_id under the scorer's rule and missing_any under the trainer's rule."""
-    mid = F.col("mitre_id")
-    missing_id = mid.isNull() | (F.trim(F.regexp_replace(mid, r"\s", " ")) == "") | (F.lower(mid) == "null")
-
     def empty(c: str) -> Column:
         return F.col(c).isNull() | (F.col(c) == "")
 
     return enriched.select(
-        "id", _flag(missing_id).alias("missing_id"),
+        "id", mitre_missing_id("mitre_id").alias("missing_id"),
         _flag(empty("mitre_tactic") | empty("mitre_technique") | empty("mitre_id")).alias("missing_any"),
     )
 
@@ -351,10 +354,7 @@ def event_features(events: DataFrame, lookup: DataFrame | None = None) -> DataFr
         lk = lookup.select(F.col("desc_key").alias("_key"), F.col("technique_id").alias("mitre_id"))
         base = base.withColumn("_key", F.lower("rule_description")).join(broadcast_if_small(lk), "_key",
                                                                           "left").drop("_key")
-        mid = F.col("mitre_id")
-        base = base.withColumn("mitre_missing", _flag(
-            mid.isNull() | (F.trim(F.regexp_replace(mid, r"\s", " ")) == "") | (F.lower(mid) == "null"))).drop(
-            "mitre_id")
+        base = base.withColumn("mitre_missing", mitre_missing_id("mitre_id")).drop("mitre_id")
     with_bursts = base.join(bursts.dropDuplicates(["_bid"]), base["id"] == bursts["_bid"], "left").drop("_bid")
     return with_bursts.select(
         *[c for c in with_bursts.columns if c not in {"rule_level", "rule_level_f", *BURST_FEATURE_COLUMNS}],

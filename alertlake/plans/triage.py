@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.operators import triage, views
+from alertlake.operators.progressions import attack_progressions as find_progressions
 from alertlake.sources.tables import Tables
 
 
@@ -186,3 +187,9 @@ def top_false_positive_rules(spark: SparkSession, tables_dir: str, limit: int =
     t = Tables(spark, tables_dir)
     return triage.top_false_positive_rules(t.alert_events, t.alert_labels, limit)
 
+
+
+def attack_progressions(spark: SparkSession, tables_dir: str, gap_seconds: int = 86_400) -> DataFrame:
+    """Sources whose alerts move through several attack tactics without a pause longer than the gap."""
+    t = Tables(spark, tables_dir)
+    return find_progressions(t.alert_events, t.mitre_lookup, gap_seconds)

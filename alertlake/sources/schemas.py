@@ -78,6 +78,15 @@ SURVEY_RESPONSES = _struct(
     "statement_2_3 string, statement_2_4 string, statement_2_5 string"
 )
 
+MODEL_INPUTS = _struct("model string, position int, feature string, fill_value double")
+
+MODEL_TREES = _struct(
+    "model string, tree int, node int, feature string, threshold double, left_node int, right_node int, "
+    "probability double"
+)
+
+MODEL_CATEGORIES = _struct("model string, feature string, value string, code int")
+
 FEATURE_IMPORTANCE = _struct("model string, feature string, importance double, trained_at string")
 
 TABLES: dict[str, str] = {
@@ -90,6 +99,9 @@ TABLES: dict[str, str] = {
     "feature_rows": FEATURE_ROWS,
     "model_metrics": MODEL_METRICS,
     "mitre_lookup": MITRE_LOOKUP,
+    "model_inputs": MODEL_INPUTS,
+    "model_trees": MODEL_TREES,
+    "model_categories": MODEL_CATEGORIES,
     "survey_responses": SURVEY_RESPONSES,
 }
 
