@@ -8,7 +8,9 @@ tree over the free space of the group's sequences finds the first one with room
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +87,9 @@ def _document_ids(texts: pa.Array, encode) -> Iterator[np.ndarray]:
     """Token ids of each text. Tokens never cross white space, so each distinct word is encoded once."""
     split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
     words = pc.list_flatten(split).dictionary_encode()
-    known = encode(words.dictionary.to_pylist())
-    sizes = np.array([len(k) for k in known], np.int64)
-    ids = np.concatenate([np.zeros(0, np.uint32), *known])
+    known = encode(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+    ids = np.frombuffer(b"".join(known), np.uint32)
     firsts = np.cumsum(sizes) - sizes
     codes = words.indices.to_numpy()
     bounds = np.asarray(split.offsets) - np.asarray(split.offsets)[0]
@@ -102,23 +104,36 @@ _ENCODERS: dict[str, object] = {}
 
 
 def _word_encoder(rules: str):
-    """A function from words to their ids. It lives as long as the Python worker and remembers recent words."""
+    """A function from words to their ids as bytes. It lives as long as the Python worker and remembers recent words."""
     if rules in _ENCODERS:
         return _ENCODERS[rules]
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(rules)
-    recent: dict[str, np.ndarray] = {}
-    older: dict[str, np.ndarray] = {}
-
-    def encode(words: list[str]) -> list[np.ndarray]:
+    model, letters_only = tokenizer.model, _keeps_letters_together(tokenizer)
+    recent: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
+
+    def letters(word: str) -> bytes | None:
+        """Ids of a word of ASCII letters, with or without a final comma or full stop; None for any other word."""
+        stem = word[:-1] if word.endswith((",", ".")) else word
+        if not (letters_only and stem.isascii() and stem.isalpha()):
+            return None
+        parts = model.tokenize(stem.lower())
+        if stem is not word:
+            parts += model.tokenize(word[-1])
+        return array("I", [p.id for p in parts]).tobytes()
+
+    def encode(words: list[str]) -> list[bytes]:
         nonlocal recent, older
-        found = [recent.get(w) for w in words]
-        found = [older.get(w) if f is None else f for w, f in zip(words, found)]
-        missing = [i for i, f in enumerate(found) if f is None]
-        for i, code in zip(missing, tokenizer.encode_batch_fast([words[i] for i in missing], add_special_tokens=False)):
-            found[i] = np.array(code.ids, np.uint32)
+        found = list(map(recent.get, words))
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            ids = older.get(words[i])
+            found[i] = letters(words[i]) if ids is None else ids
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, code in zip(others, tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
+            found[i] = array("I", code.ids).tobytes()
         if len(recent) > KNOWN_WORDS:
             recent, older = {}, recent
         recent.update(zip(words, found))
@@ -128,6 +143,20 @@ def _word_encoder(rules: str):
     return encode
 
 
+def _keeps_letters_together(tokenizer) -> bool:
+    """Whether words of ASCII letters reach the vocabulary whole and in lower case, apart from what follows them.
+
+    Such words can skip the tokenizer's text rules, which cost several times as much as the look-up itself.
+    """
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    plain = tokenizer.normalizer.normalize_str(ascii_letters)
+    return all(
+        [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(plain + end)] == [ascii_letters.lower(), end]
+        for end in ",."
+    )
+
+
 def _packed(table: pa.Table, length: int) -> pa.Table:
     """One group's pieces with their places: the longest first, each into the first sequence with room for it."""
     sizes = table.column("length").to_numpy()
