@@ -2,8 +2,9 @@
 category codes, imputation and alignment to a model's feature list.
 
 Jobs that add to the feature table take ``store_dir``, the folder of the
-feature store. It defaults to a new folder under the session's checkpoint
-folder, so a job run without one writes nothing shared.
+store that the loading jobs fill too: alerts loaded there are featurised with
+those of ``tables_dir``. It defaults to a new folder under the session's
+checkpoint folder, so a job run without one writes nothing shared.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from alertlake.operators import features as ft
 from alertlake.operators.views import alerts_view
+from alertlake.plans.ingest import alert_store
 from alertlake.sources import schemas
 from alertlake.sources.store import AppendTable, SnapshotTable, upsert_by_id
 from alertlake.sources.tables import Tables, work_dir
@@ -46,7 +48,7 @@ def build_base_features(spark: SparkSession, tables_dir: str, store_dir: str | N
     """
     store_dir = store_dir or work_dir(spark, "feature_store")
     table = feature_table(spark, tables_dir, store_dir)
-    new_rows = ft.base_features(Tables(spark, tables_dir).alert_events, table.read())
+    new_rows = ft.base_features(alert_store(spark, tables_dir, store_dir).read(), table.read())
     return table.append(new_rows, batch_id or uuid.uuid4().hex)
 
 
@@ -63,21 +65,26 @@ def build_delta_features(spark: SparkSession, tables_dir: str, limit: int = 200_
     existing = t.feature_rows.select("id")
     if current is not None:
         existing = existing.unionByName(current.select("id"))
-    rows = ft.delta_features(t.alert_events, existing, limit)
+    rows = ft.delta_features(alert_store(spark, tables_dir, store_dir).read(), existing, limit)
     version_rows = rows if current is None else upsert_by_id(current, rows)
     version = table.commit(version_rows)
     return table.read(version).join(rows.select("id"), "id", "left_semi")
 
 
 def build_burst_features(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Burst counts for every feature row, written into the feature table's three burst columns."""
+    """Burst counts for every feature row, written into the feature table's three burst columns.
+
+    Rows that ``build_base_features`` appended to the store are taken into the table and counted like the others.
+    """
     store_dir = store_dir or work_dir(spark, "feature_store")
-    t = Tables(spark, tables_dir)
-    features = t.feature_rows
-    counts = ft.burst_features(t.alert_events, features)
     table = SnapshotTable(spark, f"{store_dir}/feature_rows", schemas.FEATURE_ROWS)
-    current = table.read() or features
-    table.commit(upsert_by_id(current, counts.dropDuplicates(["id"]), "id", columns=schemas.BURST_FEATURE_COLUMNS))
+    current = table.read() or Tables(spark, tables_dir).feature_rows
+    appended = feature_table(spark, tables_dir, store_dir).appended().join(current.select("id"), "id", "left_anti")
+    features = current.unionByName(
+        appended.select("*", *[F.lit(0).cast("bigint").alias(c) for c in schemas.BURST_FEATURE_COLUMNS]))
+    # Counted once, for the table and for the result.
+    counts = ft.burst_features(alert_store(spark, tables_dir, store_dir).read(), features).checkpoint(eager=True)
+    table.commit(upsert_by_id(features, counts.dropDuplicates(["id"]), "id", columns=schemas.BURST_FEATURE_COLUMNS))
     return counts
 
 

@@ -99,14 +99,10 @@ def train_balanced_forest(spark: SparkSession, tables_dir: str, n_trees: int = 3
 def _calibration_view(spark, tables_dir, kind, n_trees, cv, seed) -> DataFrame:
     model, _, test, cols = trained_model(spark, tables_dir, kind, n_trees, None if kind == "rf" else 20, cv, seed)
     scored = model.predict(test)
-    uncal = None
     for i, m in enumerate(model.models):
-        part = fo.predict_proba(m, test, cols, f"_r{i}").select("id", f"_r{i}")
-        uncal = part if uncal is None else uncal.join(part, "id")
+        scored = fo.predict_proba(m, scored, cols, f"_r{i}")
     raw_mean = sum((F.col(f"_r{i}") for i in range(1, len(model.models))), F.col("_r0")) / len(model.models)
-    uncal = uncal.select("id", raw_mean.alias("raw_score")).dropDuplicates(["id"])
-    return scored.select("id", "is_important", "score").join(uncal, "id", "left").select(
-        "id", "is_important", "raw_score", F.col("score").alias("calibrated_score"))
+    return scored.select("id", "is_important", raw_mean.alias("raw_score"), F.col("score").alias("calibrated_score"))
 
 
 def calibrate_isotonic(spark: SparkSession, tables_dir: str, n_trees: int = 300, cv: int = 5,

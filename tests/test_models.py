@@ -91,3 +91,12 @@ def test_cv_summary(spark):
     rows = {r.row: r for r in models.cv_summary(per_fold).collect()}
     assert rows["mean"].f1 == pytest.approx(0.6) and rows["mean"].folds == 2
     assert rows["std"].f1 == pytest.approx(round(math.sqrt(0.02), 4))
+
+
+def test_calibration_shows_scores_before_and_after(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    rows = models.calibrate_isotonic(spark, tables, n_trees=3, cv=3).collect()
+    _, test, _ = models.split_training(spark, tables)
+    assert sorted(r.id for r in rows) == sorted(r.id for r in test.select("id").collect())
+    assert all(0 <= r.raw_score <= 1 and 0 <= r.calibrated_score <= 1 for r in rows)
+    assert len({r.raw_score for r in rows}) > 1

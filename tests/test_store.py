@@ -32,3 +32,22 @@ def test_upsert_rows_and_columns(spark):
     assert sorted(tuple(r) for r in upsert_by_id(current, updates).collect()) == [("a", 1), ("b", 20), ("c", 30)]
     only_existing = upsert_by_id(current, updates, columns=["v"])
     assert sorted(tuple(r) for r in only_existing.collect()) == [("a", 1), ("b", 20)]
+
+
+def test_loaded_alerts_get_features_and_burst_counts(spark, data_root, tmp_path):
+    from alertlake.plans import features, ingest
+    from alertlake.sources.schemas import FEATURE_ROWS
+    from alertlake.sources.tables import read_table
+
+    tables, store = f"{data_root}/sf0.001", str(tmp_path / "store")
+    loaded = {r["_id"] for r in ingest.ingest_alert_lines(spark, tables, store_dir=store).collect()} - {None}
+    known = {r.id for r in read_table(spark, tables, "feature_rows").select("id").collect()}
+    featurised = {r.id for r in features.build_base_features(spark, tables, store_dir=store).collect()}
+    assert loaded and loaded - known <= featurised
+    assert features.build_base_features(spark, tables, store_dir=store).count() == 0
+
+    counts = {r.id: r.src_hourly_count for r in features.build_burst_features(spark, tables, store_dir=store).collect()}
+    assert known | featurised == set(counts)
+    assert any(counts[i] > 0 for i in loaded)
+    written = SnapshotTable(spark, f"{store}/feature_rows", FEATURE_ROWS).read().collect()
+    assert {r.id: r.src_hourly_count for r in written if r.id} == {i: n for i, n in counts.items() if i}
