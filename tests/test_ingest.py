@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from alertlake.plans import ingest
-from alertlake.sources.ingest import classify_lines, network_alerts, normalize_alerts
+from alertlake.sources.ingest import classify_lines, network_alerts, normalize_alerts, read_alert_lines
 
 
 def _lines(tables_dir):
@@ -102,8 +102,6 @@ def test_mapped_alerts_have_one_row_per_distinct_line(spark, tables, tmp_path):
 
 
 def test_read_alert_lines_from_text_files(spark, tmp_path):
-    from alertlake.sources.ingest import read_alert_lines
-
     # made-up feed lines for the test
     feed = tmp_path / "feed"
     feed.mkdir()
@@ -129,3 +127,17 @@ def test_ingest_jobs_match_reference_sql(spark, tables, name, tmp_path):
 
     kwargs = {"store_dir": str(tmp_path / "store")} if name.startswith("ingest_") and name != "ingest_load_report" else {}
     assert_matches(getattr(ingest, name)(spark, tables, **kwargs), tables, name)
+
+
+def test_line_numbers_count_from_the_start_of_each_file(spark, tmp_path):
+    texts = {"a.ndjson": [f"line {i} of a" for i in range(500)], "b.ndjson": ["only", "", "three"]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # cuts the first file into several splits
+    try:
+        rows = read_alert_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {(r.file_path.rsplit("/", 1)[1], r.line_no): r.line for r in rows}
+    assert got == {(name, i + 1): line for name, lines in texts.items() for i, line in enumerate(lines)}
