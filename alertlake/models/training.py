@@ -76,3 +76,16 @@ def stratified_folds(labeled: DataFrame, k: int = 5, seed: int = 42, label: str
     """Shuffled class-preserving folds: within a class, fold sizes differ by at most one."""
     ranked = rank_rows(labeled, [label], _hash_order(seed), "_pos")
     return ranked.withColumn("fold", ((F.col("_pos") - 1) % k).cast("int")).drop("_pos")
+
+
+def bounded_rows(rows: DataFrame, most: int, seed: int = 42, key: str = "id") -> DataFrame:
+    """All rows if there are at most ``most``, else a sample of about that many, chosen by the hash of ``key``.
+
+    Forests grow with the rows they are fitted on and are sent to every task, so fitting needs a bound; scoring and
+    evaluation always use all rows.
+    """
+    total = rows.count()
+    if total <= most:
+        return rows
+    share = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 40)) / float(1 << 40)
+    return rows.where(share < most / total)

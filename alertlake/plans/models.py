@@ -21,7 +21,7 @@ from alertlake.functions.buckets import PROFILES, bucket, profile_bucket
 from alertlake.models import forests as fo
 from alertlake.models import isolation as iso
 from alertlake.models.registry import load_model, save_model
-from alertlake.models.training import feature_columns, stratified_folds, time_split, training_rows
+from alertlake.models.training import bounded_rows, feature_columns, stratified_folds, time_split, training_rows
 from alertlake.operators import evaluation as ev
 from alertlake.operators import scoring as sc
 from alertlake.operators.features import align_features
@@ -33,6 +33,9 @@ from alertlake.sources.tables import Tables, table_fingerprint, work_dir
 SCORES = "model string, id string, risk_score double, risk_bucket string, scored_at string"
 METHODS = {"rf": "isotonic", "brf": "sigmoid"}
 
+# About as many labelled rows as a forest is fitted on at most.
+FIT_ROWS = 5_000_000
+
 
 def _now() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
@@ -60,9 +63,10 @@ def _fitter(kind: str, cols, n_trees: int, max_depth, seed: int):
 
 
 def fit_calibrated(train: DataFrame, cols, kind: str, n_trees: int = 300, max_depth=None, cv: int = 5,
-                   seed: int = 42) -> fo.CalibratedModel:
+                   seed: int = 42, max_rows: int = FIT_ROWS) -> fo.CalibratedModel:
+    """Fit and calibrate a forest on ``train``, or on a sample of about ``max_rows`` of it when it is larger."""
     fitter = _fitter(kind, cols, n_trees, max_depth, seed)
-    return fo.calibrated_cv(train, cols, lambda d: fitter(d), METHODS[kind], cv, seed)
+    return fo.calibrated_cv(bounded_rows(train, max_rows, seed), cols, lambda d: fitter(d), METHODS[kind], cv, seed)
 
 
 # Fitted models of this process, keyed by the training tables' files and the
@@ -158,7 +162,7 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 5, n_tr
     t = Tables(spark, tables_dir)
     rows = training_rows(t.feature_rows, t.alert_labels)
     cols = feature_columns(rows)
-    folds = stratified_folds(rows, k, seed).checkpoint(eager=True)
+    folds = stratified_folds(bounded_rows(rows, FIT_ROWS, seed), k, seed).checkpoint(eager=True)
     parts = []
     for kind in ("rf", "brf"):
         fitter = _fitter(kind, cols, n_trees, None, seed)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alertlake.models.registry import load_model, save_model
+from alertlake.models.training import bounded_rows
 from alertlake.plans import models, training
 
 
@@ -100,3 +101,11 @@ def test_calibration_shows_scores_before_and_after(spark, data_root):
     assert sorted(r.id for r in rows) == sorted(r.id for r in test.select("id").collect())
     assert all(0 <= r.raw_score <= 1 and 0 <= r.calibrated_score <= 1 for r in rows)
     assert len({r.raw_score for r in rows}) > 1
+
+
+def test_fitting_rows_are_bounded(spark):
+    rows = spark.range(20_000)
+    assert bounded_rows(rows, 20_000).count() == 20_000
+    sample = bounded_rows(rows, 2_000)
+    assert 1_700 < sample.count() < 2_300
+    assert sample.exceptAll(bounded_rows(rows, 2_000)).count() == 0
