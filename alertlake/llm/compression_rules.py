@@ -2,12 +2,12 @@
 
 Prose of a given length compresses to a narrow band of ratios. Text far below its band repeats itself, text far
 above it is noise such as encoded data. The ratio falls with length, so each length has its own limits. The
-whole text is judged first and then its fixed-size chunks, which finds a long document that is only partly prose.
+whole text is judged first and then each of its chunks, which finds a document that is only partly prose.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,8 +50,8 @@ BANDS = (
 @dataclass(frozen=True)
 class Rules:
     bands: Sequence[Limits] = BANDS
-    chunk_bytes: int = 4096
-    chunk_limits: Limits = Limits(1 << 62, 0.20, 0.74)
+    chunk_bytes: int = 4096  # longest chunk; shorter texts are cut in four, but not below least_chunk_bytes
+    least_chunk_bytes: int = 512
     max_bad_chunk_share: float = 0.3
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -69,13 +69,9 @@ def judge(docs: DataFrame, text: str = "text", carry: Sequence[str] = ("doc_id",
         words, chars, symbols = _word_counts(texts)
         repeats = _repeated_words(texts)
         failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
-        ratio, bad = _ratios(texts, rules)
-        sizes = Bytes(texts).offsets
-        lengths = sizes[1:] - sizes[:-1]
-        band = np.searchsorted([b.below_bytes for b in rules.bands], lengths, "right")
-        lowest = np.array([b.lowest for b in rules.bands])[band]
-        highest = np.array([b.highest for b in rules.bands])[band]
-        fits = (ratio >= lowest) & (ratio <= highest) & (bad <= rules.max_bad_chunk_share)
+        lengths, ratio = _ratios(texts, rules)
+        bad = _bad_chunk_share(texts, rules)
+        fits = _within(lengths, ratio, rules) & (bad <= rules.max_bad_chunk_share)
         return [words, chars, symbols, _duplicate_lines(texts), repeats, failed, ratio, bad, fits & ~failed]
 
     return map_texts(docs, text, carry, FIELDS, compute)
@@ -143,19 +139,42 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(parents[_repeated(codes, parents, first=False)], minlength=len(texts)).astype(np.int64)
 
 
+def _within(lengths: np.ndarray, ratios: np.ndarray, rules: Rules) -> np.ndarray:
+    """Whether each ratio is one that prose of that many bytes has."""
+    band = np.searchsorted([b.below_bytes for b in rules.bands], lengths, "right")
+    lowest = np.array([b.lowest for b in rules.bands])[band]
+    highest = np.array([b.highest for b in rules.bands])[band]
+    return (ratios >= lowest) & (ratios <= highest)
+
+
+def _compressor(rules: Rules) -> Callable:
+    return zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
+
+
 def _ratios(texts: pa.Array, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
-    """Compression ratio of each text, and the share of its whole chunks outside the chunk limits."""
-    compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
-    size, low, high = rules.chunk_bytes, rules.chunk_limits.lowest, rules.chunk_limits.highest
-    ratio, bad = np.zeros(len(texts)), np.zeros(len(texts))
+    """Bytes of each text and its compression ratio, 0 for an empty one."""
+    compress = _compressor(rules)
+    lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    packed = [len(compress(value.as_buffer())) if n else 0 for value, n in zip(texts, lengths)]
+    return lengths, np.array(packed, float) / np.maximum(lengths, 1)
+
+
+def _bad_chunk_share(texts: pa.Array, rules: Rules) -> np.ndarray:
+    """Share of each text's bytes that lie in chunks outside the limits of their length.
+
+    A text is cut into equal chunks without a remainder. One too short to be cut is its own chunk.
+    """
+    compress = _compressor(rules)
+    parents, lengths, packed = [], [], []
     for i, value in enumerate(texts):
-        data = value.as_buffer()
-        if not data.size:
-            continue
-        ratio[i] = len(compress(data)) / data.size
-        chunks = data.size // size
-        if chunks > 1:
-            view = memoryview(data)
-            parts = [len(compress(view[k * size:(k + 1) * size])) / size for k in range(chunks)]
-            bad[i] = sum(not low <= p <= high for p in parts) / chunks
-    return ratio, bad
+        view = memoryview(value.as_buffer())
+        parts = max(-(-len(view) // rules.chunk_bytes), min(4, len(view) // rules.least_chunk_bytes), 1)
+        cuts = [len(view) * k // parts for k in range(parts + 1)]
+        for start, end in zip(cuts, cuts[1:]):
+            parents.append(i)
+            lengths.append(end - start)
+            packed.append(len(compress(view[start:end])))
+    sizes = np.array(lengths, np.int64)
+    outside = ~_within(sizes, np.array(packed, float) / np.maximum(sizes, 1), rules)
+    total = np.bincount(parents, sizes, len(texts))
+    return np.bincount(parents, sizes * outside, len(texts)) / np.maximum(total, 1)

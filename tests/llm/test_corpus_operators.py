@@ -1,5 +1,6 @@
 """Corpus operators against plain readings of small made-up tables with odd rows."""
 
+import base64
 import hashlib
 import math
 import random
@@ -25,6 +26,7 @@ from alertlake.llm import (
 
 SCHEMA = "doc_id long, text string, source string, score string, kept int"
 RANDOM = random.Random(7)
+SYLLABLES = ["the", "an", "re", "in", "er", "on", "ti", "es", "st", "en", "at", "ed", "nd", "to", "or", "ea", "is", "of", "ing", "ly"]
 WORDS = ["alpha", "beta", "gamma", "delta", "Ünder", "zwölf", "日本", "x", "The", "the", "of", "and", "run", "sea"]
 
 
@@ -185,6 +187,19 @@ def test_compression_rules(docs, empty):
     assert compression_rules.kept_documents(empty).count() == 0
 
 
+def test_text_that_is_half_noise_is_dropped_at_any_length(spark):
+    # Made up for the test: texts whose second half is random base64 or one repeated pattern.
+    rows = []
+    for i, size in enumerate([8191, 8192, 12287] * 4):
+        text = " ".join("".join(RANDOM.choice(SYLLABLES) for _ in range(RANDOM.randint(1, 3))) for _ in range(size // 3))
+        noise = base64.b64encode(RANDOM.randbytes(size)).decode()
+        rows += [(i, text[:size], True), (i, text[:size // 2] + " " + noise[:size // 2 - 1], False),
+                 (i, text[:size // 2] + " " + ("0123456789abcdef" * size)[:size // 2 - 1], False)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    got = compression_rules.judge(df, carry=["good"]).select("document.good", "kept", "bad_chunk_share").collect()
+    assert all(r.kept == r.good and (r.bad_chunk_share > 0.3) != r.good for r in got)
+
+
 def test_classifier_tells_held_out_texts_apart(spark, docs, empty):
     good = [(prose(80), True) for _ in range(150)]
     bad = [("".join(RANDOM.choice("#$%!?*") + w.upper() for w in prose(60).split()), False) for _ in range(150)]
