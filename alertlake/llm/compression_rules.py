@@ -1,8 +1,9 @@
 """Quality rules from how well a text compresses, beside basic word and line counts.
 
 Prose of a given length compresses to a narrow band of ratios. Text far below its band repeats itself, text far
-above it is noise such as encoded data. The ratio falls with length, so each length has its own limits. The
-whole text is judged first and then each of its chunks, which finds a document that is only partly prose.
+above it is noise such as encoded data. The ratio falls with length, so each length has its own limits, taken from
+the ratios that most documents of that length have. The whole text is judged first and then each of its chunks, which
+finds a document that is only partly prose.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from alertlake.llm.text import Bytes, map_texts
+from alertlake.llm.text import Bytes, column, map_texts, text_hash
 
 FIELDS = [
     ("n_words", "long"), ("word_chars", "long"), ("n_symbols", "long"), ("n_dup_lines", "long"),
@@ -24,6 +26,10 @@ FIELDS = [
     ("kept", "boolean"),
 ]
 
+# Length classes to a doubling of the length, and steps to a ratio of 1, in which usual ratios are counted.
+CLASSES = 2
+BINS = 1000
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -34,7 +40,8 @@ class Limits:
     highest: float
 
 
-# Wide limits around the ratios of natural prose at zstandard level 3; lists and tables of words pass.
+# Wide limits around the ratios of natural prose at zstandard level 3; lists and tables of words pass. They hold for
+# every corpus, and alone for lengths of which it has too few documents to tell what is usual.
 BANDS = (
     Limits(500, 0.35, 1.00),
     Limits(1_000, 0.32, 0.88),
@@ -47,31 +54,66 @@ BANDS = (
 )
 
 
+@dataclass(frozen=True)
+class Usual:
+    """Ratios between which the densest half of a corpus lies, by the binary logarithm of the length."""
+
+    log_bytes: tuple[float, ...] = ()
+    lowest: tuple[float, ...] = ()
+    highest: tuple[float, ...] = ()
+
+
 @dataclass(frozen=True)
 class Rules:
     bands: Sequence[Limits] = BANDS
     chunk_bytes: int = 4096  # longest chunk; shorter texts are cut in four, but not below least_chunk_bytes
     least_chunk_bytes: int = 512
     max_bad_chunk_share: float = 0.3
+    # How many widths of the densest half a ratio may lie below and above it. Texts of several languages or subjects
+    # lie a little above, noise far above.
+    margin_below: float = 2.0
+    margin_above: float = 5.0
+    least_width: float = 0.01
+    least_texts: int = 100  # different texts of about one length that tell what is usual for it
     min_words: int = 50
     max_repeat_percent: int = 50
     level: int = 3
 
 
-def judge(docs: DataFrame, text: str = "text", carry: Sequence[str] = ("doc_id",), rules: Rules = Rules()) -> DataFrame:
+def usual_ratios(docs: DataFrame, text: str = "text", rules: Rules = Rules()) -> Usual:
+    """The usual compression ratios of a corpus by length. Copies count once, so that a large group of them has no weight."""
+    hashed = docs.select(column(text).alias("text"), text_hash(text).alias("hash"))
+    measured = map_texts(hashed, "text", ["hash"], [("size", "long"), ("ratio", "double")], lambda texts: _ratios(texts, rules))
+    distinct = measured.where("size > 0").select("document.hash", "size", "ratio").distinct()
+    counts = distinct.groupBy(
+        F.floor(F.log2("size") * CLASSES).alias("class"), F.floor(F.col("ratio") * BINS).alias("bin")
+    ).count().orderBy("class", "bin").toPandas()
+    found = []
+    for number, rows in counts.groupby("class"):
+        if rows["count"].sum() >= rules.least_texts:
+            found.append(((number + 0.5) / CLASSES, *_densest_half(rows["bin"].to_numpy(), rows["count"].to_numpy())))
+    return Usual(*zip(*found)) if found else Usual()
+
+
+def judge(
+    docs: DataFrame, text: str = "text", carry: Sequence[str] = ("doc_id",), rules: Rules = Rules(), usual: Usual | None = None
+) -> DataFrame:
     """Every document with its counts, its compression ratios and whether the rules keep it.
 
+    ``usual`` are the ratios to compare with, by default those of ``docs``, which are measured first.
     Result: ``document`` (the carried columns) and the columns of ``FIELDS``. A null text counts as empty: no
     words, ratio 0, not kept. Repeated rows are judged one by one, and an empty table gives an empty result.
     """
 
+    known = usual_ratios(docs, text, rules) if usual is None else usual
+
     def compute(texts: pa.Array) -> list:
         words, chars, symbols = _word_counts(texts)
         repeats = _repeated_words(texts)
         failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
         lengths, ratio = _ratios(texts, rules)
-        bad = _bad_chunk_share(texts, rules)
-        fits = _within(lengths, ratio, rules) & (bad <= rules.max_bad_chunk_share)
+        bad = _bad_chunk_share(texts, rules, known)
+        fits = _within(lengths, ratio, rules, known) & (bad <= rules.max_bad_chunk_share)
         return [words, chars, symbols, _duplicate_lines(texts), repeats, failed, ratio, bad, fits & ~failed]
 
     return map_texts(docs, text, carry, FIELDS, compute)
@@ -139,11 +181,27 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(parents[_repeated(codes, parents, first=False)], minlength=len(texts)).astype(np.int64)
 
 
-def _within(lengths: np.ndarray, ratios: np.ndarray, rules: Rules) -> np.ndarray:
+def _densest_half(bins: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """The narrowest range of ratios with at least half of the texts. Junk of any kind does not move it while it is rarer."""
+    ends = np.cumsum(counts)
+    last = np.searchsorted(ends, ends - counts + ends[-1] / 2)
+    first = np.flatnonzero(last < len(bins))
+    best = first[np.argmin(bins[last[first]] - bins[first])]
+    return float(bins[best]) / BINS, float(bins[last[best]] + 1) / BINS
+
+
+def _within(lengths: np.ndarray, ratios: np.ndarray, rules: Rules, usual: Usual) -> np.ndarray:
     """Whether each ratio is one that prose of that many bytes has."""
     band = np.searchsorted([b.below_bytes for b in rules.bands], lengths, "right")
     lowest = np.array([b.lowest for b in rules.bands])[band]
     highest = np.array([b.highest for b in rules.bands])[band]
+    if usual.log_bytes:
+        logs = np.log2(np.maximum(lengths, 1))
+        low, high = np.interp(logs, usual.log_bytes, usual.lowest), np.interp(logs, usual.log_bytes, usual.highest)
+        width = np.maximum(high - low, rules.least_width)
+        known = (logs >= usual.log_bytes[0] - 0.5 / CLASSES) & (logs <= usual.log_bytes[-1] + 0.5 / CLASSES)
+        lowest = np.where(known, np.maximum(lowest, low - rules.margin_below * width), lowest)
+        highest = np.where(known, np.minimum(highest, high + rules.margin_above * width), highest)
     return (ratios >= lowest) & (ratios <= highest)
 
 
@@ -159,7 +217,7 @@ def _ratios(texts: pa.Array, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
     return lengths, np.array(packed, float) / np.maximum(lengths, 1)
 
 
-def _bad_chunk_share(texts: pa.Array, rules: Rules) -> np.ndarray:
+def _bad_chunk_share(texts: pa.Array, rules: Rules, usual: Usual) -> np.ndarray:
     """Share of each text's bytes that lie in chunks outside the limits of their length.
 
     A text is cut into equal chunks without a remainder. One too short to be cut is its own chunk.
@@ -175,6 +233,6 @@ def _bad_chunk_share(texts: pa.Array, rules: Rules) -> np.ndarray:
             lengths.append(end - start)
             packed.append(len(compress(view[start:end])))
     sizes = np.array(lengths, np.int64)
-    outside = ~_within(sizes, np.array(packed, float) / np.maximum(sizes, 1), rules)
+    outside = ~_within(sizes, np.array(packed, float) / np.maximum(sizes, 1), rules, usual)
     total = np.bincount(parents, sizes, len(texts))
     return np.bincount(parents, sizes * outside, len(texts)) / np.maximum(total, 1)

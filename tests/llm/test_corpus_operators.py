@@ -200,6 +200,19 @@ def test_text_that_is_half_noise_is_dropped_at_any_length(spark):
     assert all(r.kept == r.good and (r.bad_chunk_share > 0.3) != r.good for r in got)
 
 
+def test_limits_follow_the_corpus_and_not_its_copies(spark):
+    # Made up for the test: prose, prose strewn with symbols, prose that is half noise, and one text in many copies.
+    def text(size):
+        return " ".join("".join(RANDOM.choice(SYLLABLES) for _ in range(RANDOM.randint(1, 3))) for _ in range(size // 3))[:size]
+
+    rows = [(text(RANDOM.randint(1000, 6000)), "good") for _ in range(1200)] + [(text(3000), "good")] * 1500
+    rows += [("".join(w + RANDOM.choice(["### ", "%%% ", "&&& "]) for w in text(3000).split()), "strewn") for _ in range(60)]
+    rows += [(text(n // 2) + base64.b64encode(RANDOM.randbytes(n)).decode()[:n // 2], "half") for n in [1200, 2000, 3000, 5000] * 15]
+    got = compression_rules.judge(spark.createDataFrame(rows, "text string, kind string"), carry=["kind"])
+    kept = {r.kind: r.share for r in got.groupBy("document.kind").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept["good"] > 0.99 and kept["strewn"] < 0.05 and kept["half"] == 0
+
+
 def test_classifier_tells_held_out_texts_apart(spark, docs, empty):
     good = [(prose(80), True) for _ in range(150)]
     bad = [("".join(RANDOM.choice("#$%!?*") + w.upper() for w in prose(60).split()), False) for _ in range(150)]
