@@ -162,12 +162,12 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 5, n_tr
     t = Tables(spark, tables_dir)
     rows = training_rows(t.feature_rows, t.alert_labels)
     cols = feature_columns(rows)
-    folds = stratified_folds(bounded_rows(rows, FIT_ROWS, seed), k, seed).checkpoint(eager=True)
+    folds = stratified_folds(rows, k, seed).checkpoint(eager=True)
     parts = []
     for kind in ("rf", "brf"):
         fitter = _fitter(kind, cols, n_trees, None, seed)
         for f in range(k):
-            model = fitter(folds.where(F.col("fold") != f).drop("fold"))
+            model = fitter(bounded_rows(folds.where(F.col("fold") != f).drop("fold"), FIT_ROWS, seed))
             scored = fo.predict_proba(model, folds.where(F.col("fold") == f).drop("fold"), cols)
             m = _fold_metrics(scored).first()
             parts.append((kind, f, m.f1, m.precision, m.recall))

@@ -109,3 +109,19 @@ def test_fitting_rows_are_bounded(spark):
     sample = bounded_rows(rows, 2_000)
     assert 1_700 < sample.count() < 2_300
     assert sample.exceptAll(bounded_rows(rows, 2_000)).count() == 0
+
+
+def test_cross_validation_evaluates_all_rows_when_fitting_is_bounded(spark, data_root, tmp_path, monkeypatch):
+    from alertlake.models.training import training_rows
+    from alertlake.plans import models
+    from alertlake.sources.tables import Tables
+
+    folder = f"{data_root}/sf0.001"
+    fitted, evaluated = [], []
+    monkeypatch.setattr(models, "FIT_ROWS", 20)
+    monkeypatch.setattr(models, "_fitter", lambda *_: lambda rows: fitted.append(rows.count()))
+    monkeypatch.setattr(models.fo, "predict_proba", lambda model, rows, cols: evaluated.append(rows.count()) or rows.selectExpr("*", "0.5D AS p"))
+    models.cross_validate_models(spark, folder, k=2, store_dir=str(tmp_path))
+    tables = Tables(spark, folder)
+    total = training_rows(tables.feature_rows, tables.alert_labels).count()
+    assert total > 60 and sum(evaluated) == 2 * total and max(fitted) < 60
