@@ -2,18 +2,22 @@
 
 A logistic regression over word unigrams and bigrams is trained on customary notices and on sentences that only speak
 of licences. Its probabilities are calibrated on notices it was not fitted on, and a prediction counts only if the
-paragraph also holds most of the word pairs of one of the family's notices; everything else is ``unknown``. Scoring is
-a join of n-grams with the model's few thousand weights, and equal paragraphs are scored once.
+passage also holds most of the word pairs of one of the family's notices; everything else is ``unknown``. Scoring is
+a join of n-grams with the model's few thousand weights, and equal passages are scored once.
+
+Passages are sentences, and overlapping windows of long ones, so that the prose around a notice does not drown it. A
+sentence may go on over the next lines, as notices wrapped at a fixed width do, but not over a blank line.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm.license_notices import NOTICES, OTHER
@@ -21,11 +25,19 @@ from alertlake.llm.storage import stored
 from alertlake.llm.text import column
 
 UNKNOWN = "unknown"
-BUCKETS = 2048
 
 # Every notice speaks of at least one of these; other paragraphs are not scored.
 CUES = r"(?i)licen[cs]|copyright|permission|redistribut|warrant|creative commons|\b[al]?gpl\b"
 
+# Where a sentence ends: at white space after its mark, but not inside "v. 2.0".
+SENTENCE_END = r"(?<=[.!?;])\s++(?!\d)"
+
+# Words of a window, and from one window's start to the next. Each notice lies in some window whole or nearly so.
+WINDOWS = ((1 << 20, 1 << 20),)
+
+# A notice wrapped at a fixed width is looked for in a line and this many after it.
+LINES_AHEAD = 11
+
 # Candidates for the number by which scores are divided before they become probabilities.
 TEMPERATURES = (0.25, 0.5, 1.0, 1.5, 2.5)
 
@@ -34,7 +46,7 @@ TEMPERATURES = (0.25, 0.5, 1.0, 1.5, 2.5)
 class Model:
     families: tuple[str, ...]
     intercepts: tuple[float, ...]
-    weights: dict[int, tuple[float, ...]]  # by n-gram bucket; buckets without weight are left out
+    weights: dict[int, tuple[float, ...]]  # by the n-gram's hash; n-grams without weight are left out
     temperature: float
 
 
@@ -57,37 +69,89 @@ def scan(
     docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text",
     min_probability: float = 0.5, min_overlap: float = 0.6, notices: dict[str, list[str]] = NOTICES,
 ) -> DataFrame:
-    """One row per paragraph that speaks of a licence: doc_id, paragraph (its line, from 0), family, probability, overlap.
+    """One row per line that speaks of a licence: doc_id, paragraph (the line, from 0), family, probability, overlap.
 
-    ``family`` is ``unknown`` if the most likely class is, if its probability is below ``min_probability``, or if no
-    notice of the family has ``min_overlap`` of its word pairs in the paragraph. Null and empty texts have no row;
-    repeated rows give repeated results.
+    A notice that goes on over several lines is reported at the last line from which it is whole; its other lines have
+    rows of their own if they speak of a licence. ``family`` is ``unknown`` if the most likely class of every passage
+    is, if its probability is below ``min_probability``, or if no notice of the family has ``min_overlap`` of its word
+    pairs in the passage. Null and empty texts have no row; repeated rows give repeated results.
     """
     raw = column(text).cast("string")
-    lines = docs.where(raw.rlike(CUES)).select(column(doc_id).alias("doc_id"), F.posexplode(F.split(raw, "\n")).alias("paragraph", "content"))
-    found = stored(lines.where(F.col("content").rlike(CUES)), "license_scan")
-    distinct = stored(found.select("content").distinct(), "license_scan")
-    best = probabilities(distinct.withColumnRenamed("content", "paragraph"), model).groupBy("paragraph").agg(
+    lines = docs.where(raw.rlike(CUES)).select(
+        column(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.posexplode(_with_next(F.split(raw, "\n"))).alias("paragraph", "line")
+    ).select("doc_id", "row", "paragraph", "line.*").where(F.col("content").rlike(CUES) | F.col("wrapped").rlike(CUES))
+    passages = lines.select("doc_id", "row", "paragraph", F.explode(F.concat(
+        F.transform(F.flatten(F.transform(F.split("content", SENTENCE_END), _windows)), lambda p: F.struct(F.lit(True).alias("own"), p.alias("passage"))),
+        F.transform(_windows(F.col("wrapped")), lambda p: F.struct(F.lit(False).alias("own"), p.alias("passage"))),
+    )).alias("part")).select("doc_id", "row", "paragraph", "part.*")
+    found = stored(passages, "license_scan")
+    distinct = stored(found.select("passage").distinct(), "license_scan")
+    best = probabilities(distinct.withColumnRenamed("passage", "paragraph"), model).groupBy("paragraph").agg(
         F.max_by(F.struct("family", "probability"), F.struct("probability", "family")).alias("best")
-    ).select(F.col("paragraph").alias("content"), "best.*")
+    ).select(F.col("paragraph").alias("passage"), "best.*")
 
     templates = _table(docs.sparkSession, [{"family": f, "notice": t} for f in notices for t in notices[f]], "family string, notice string")
-    pairs = templates.select("family", _ngrams("notice", 2).alias("pairs"))
-    shared = F.size(F.array_intersect("pairs", _ngrams("content", 2))) / F.size("pairs")
-    compared = best.join(F.broadcast(pairs), "family", "left").groupBy("content").agg(
-        F.first("family").alias("family"), F.first("probability").alias("probability"), F.coalesce(F.max(shared), F.lit(0.0)).alias("overlap")
+    pairs = templates.select("family", "notice", _ngrams("notice", 2).alias("pairs"))
+    shared = F.coalesce(F.size(F.array_intersect("pairs", "held")) / F.size("pairs"), F.lit(0.0))
+    compared = best.withColumn("held", _ngrams("passage", 2)).join(F.broadcast(pairs), "family", "left").groupBy("passage").agg(
+        F.first("family").alias("family"), F.first("probability").alias("probability"), F.max(F.struct(shared.alias("overlap"), "notice")).alias("nearest")
+    ).select("passage", "family", "probability", "nearest.*")
+    sure = (F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability) & (F.col("overlap") >= min_overlap)
+    verdicts = stored(compared.select("passage", F.struct(
+        sure.alias("named"), "overlap", "probability", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "notice"
+    ).alias("verdict")), "license_scan")
+    judged = found.join(verdicts, "passage").groupBy("row", "paragraph").agg(
+        F.first("doc_id").alias("doc_id"), F.max(F.when(F.col("own"), F.col("verdict"))).alias("own"), F.max("verdict").alias("best")
     )
-    sure = (F.col("probability") >= min_probability) & (F.col("overlap") >= min_overlap)
-    named = stored(compared.withColumn("family", F.when(sure, F.col("family")).otherwise(UNKNOWN)), "license_scan")
-    return found.join(named, "content").select("doc_id", "paragraph", "family", "probability", "overlap")
+    following = Window.partitionBy("row").orderBy("paragraph")
+    after = F.when(F.lead("paragraph").over(following) == F.col("paragraph") + 1, F.lead("best").over(following))
+    further = F.coalesce((after["notice"] == F.col("best.notice")) & (after["overlap"] >= F.col("best.overlap")), F.lit(False))
+    chosen = F.when(F.col("own.named"), F.col("own")).when(F.col("best.named") & ~further, F.col("best")).otherwise(F.col("own"))
+    return judged.select("doc_id", "paragraph", chosen.alias("verdict")).where("verdict is not null").select(
+        "doc_id", "paragraph", "verdict.family", "verdict.probability", "verdict.overlap"
+    )
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _with_next(lines: Column) -> Column:
+    """Each line as ``content``, and as ``wrapped`` its last sentence if that goes on in the next lines, else null."""
+
+    def wrapped(line: Column, after: Column) -> Column:
+        # A line without letters or digits parts paragraphs, also inside a comment block.
+        block = F.get(F.split(F.concat(F.lit("\n"), after), r"\n[^\p{L}\p{N}\n]*\n"), F.lit(0))
+        start = F.element_at(F.split(line, SENTENCE_END), -1)
+        words = F.slice(F.split(F.trim(F.regexp_replace(block, r"\s+", " ")), " "), 1, WINDOWS[-1][0])
+        sentence = F.get(F.split(F.concat_ws(" ", start, F.array_join(words, " ")), SENTENCE_END), F.lit(0))
+        return F.when(~line.rlike(r"(?:[.!?;]|^)\s*$") & (F.trim(block) != ""), sentence)
+
+    return _let(lines, lambda all_: F.transform(all_, lambda line, i: F.struct(
+        line.alias("content"), wrapped(line, F.array_join(F.slice(all_, i + 2, LINES_AHEAD), "\n")).alias("wrapped")
+    )))
+
+
+def _windows(sentence: Column) -> Column:
+    """The passages of a sentence that hold a cue: all of it if it is short, and its overlapping windows."""
+
+    def cut(words: Column, size: int, step: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + step, F.lit(1)), F.lit(step))
+        return F.transform(starts, lambda i: F.array_join(F.slice(words, i, size), " "))
+
+    def passages(words: Column) -> Column:
+        return F.array_distinct(F.filter(F.concat(*[cut(words, *w) for w in WINDOWS]), lambda p: p.rlike(CUES)))
+
+    return F.when(sentence.rlike(CUES), _let(F.split(F.trim(sentence), r"\s+"), passages)).otherwise(F.array().cast("array<string>"))
 
 
 def probabilities(paragraphs: DataFrame, model: Model) -> DataFrame:
     """Each row of ``paragraphs`` (``paragraph`` and any others, distinct) once per family, with its probability."""
     spark = paragraphs.sparkSession
-    weights = _table(spark, [{"bucket": b, "weights": w} for b, w in model.weights.items()], "bucket long, weights array<double>")
+    weights = _table(spark, [{"gram": g, "weights": w} for g, w in model.weights.items()], "gram long, weights array<double>")
     names = paragraphs.columns
-    grams = paragraphs.select("*", F.explode_outer(_buckets("paragraph")).alias("bucket")).join(F.broadcast(weights), "bucket", "left")
+    grams = paragraphs.select("*", F.explode_outer(_hashes("paragraph")).alias("gram")).join(F.broadcast(weights), "gram", "left")
     size = range(len(model.families))
     summed = grams.groupBy(*names).agg(*[F.coalesce(F.sum(F.get("weights", F.lit(k))), F.lit(0.0)).alias(f"w{k}") for k in size])
     powers = F.array(*[F.exp((F.col(f"w{k}") + model.intercepts[k]) / model.temperature) for k in size])
@@ -98,14 +162,18 @@ def probabilities(paragraphs: DataFrame, model: Model) -> DataFrame:
 
 
 def _fitted(rows: DataFrame, families: tuple[str, ...], temperature: float) -> Model:
-    rows = stored(rows.select("label", _buckets("paragraph").alias("hit")).coalesce(1), "license_scan")
-    dense = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda i: F.array_contains("hit", i.cast("long")).cast("double"))
+    labelled = rows.select("label", _hashes("paragraph").alias("grams")).collect()  # the few notices to learn from
+    grams = sorted({g for row in labelled for g in row.grams})
+    place = {g: i for i, g in enumerate(grams)}
+    hits = _table(rows.sparkSession, [{"label": r.label, "hit": [place[g] for g in r.grams]} for r in labelled], "label double, hit array<int>")
+    rows = stored(hits.coalesce(1), "license_scan")
+    dense = F.transform(F.sequence(F.lit(0), F.lit(len(grams) - 1)), lambda i: F.array_contains("hit", i).cast("double"))
     fitted = LogisticRegression(family="multinomial", regParam=0.003, elasticNetParam=0.2, standardization=False, maxIter=100).fit(
         rows.select("label", array_to_vector(dense).alias("features"))
     )
     matrix = fitted.coefficientMatrix.toArray()
     used = matrix.any(axis=0).nonzero()[0]
-    return Model(families, tuple(fitted.interceptVector.toArray().tolist()), {int(b): tuple(matrix[:, b].tolist()) for b in used}, temperature)
+    return Model(families, tuple(fitted.interceptVector.toArray().tolist()), {grams[i]: tuple(matrix[:, i].tolist()) for i in used}, temperature)
 
 
 def _with_temperature(model: Model, temperature: float) -> Model:
@@ -123,14 +191,14 @@ def _words(text: str) -> Column:
 
 def _ngrams(text: str, size: int) -> Column:
     """The distinct runs of ``size`` words."""
-    words = _words(text)
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(words, i, size), " ")))
+    return _let(_words(text), lambda words: F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1))), lambda i: F.array_join(F.slice(words, i, size), " ")
+    )))
 
 
-def _buckets(text: str) -> Column:
-    grams = F.array_union(_ngrams(text, 1), _ngrams(text, 2))
-    return F.array_distinct(F.transform(grams, lambda g: F.pmod(F.xxhash64(g), F.lit(BUCKETS))))
+def _hashes(text: str) -> Column:
+    """Hashes of the distinct words and word pairs."""
+    return F.transform(F.array_union(_ngrams(text, 1), _ngrams(text, 2)), lambda g: F.pmod(F.xxhash64(g), F.lit(2048)))
 
 
 def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -284,3 +284,37 @@ def test_licence_notices(spark):
     got = license_scan.scan(df, model).orderBy("doc_id").collect()
     assert [(r.paragraph, r.family) for r in got] == [(1, f) for f in lines.values()]
     assert license_scan.scan(df.limit(0), model).count() == 0
+
+
+@pytest.fixture(scope="module")
+def licence_families(spark):
+    """The families found in each of some texts, by line."""
+    model = license_scan.train(spark)
+
+    def families(texts):
+        found = defaultdict(dict)
+        for r in license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect():
+            found[r.doc_id][r.paragraph] = r.family
+        return [found[i] for i in range(len(texts))]
+
+    return families
+
+
+def test_wrapped_licence_notices(licence_families):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    mpl = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    texts = [f"Some title\n\n{t}\n\nThe end" for t in (mit, bsd, mpl, gpl)]
+    got = licence_families([*texts, "first part\nReleased under the MIT License\nReleased under the BSD License\nlast part"])
+    assert [g.get(2) for g in got[:4]] == ["mit", "bsd", "mpl", "gpl"]
+    assert got[4] == {1: "mit", 2: "bsd"}
