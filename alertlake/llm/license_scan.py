@@ -33,7 +33,7 @@ CUES = r"(?i)licen[cs]|copyright|permission|redistribut|warrant|creative commons
 SENTENCE_END = r"(?<=[.!?;])\s++(?!\d)"
 
 # Words of a window, and from one window's start to the next. Each notice lies in some window whole or nearly so.
-WINDOWS = ((1 << 20, 1 << 20),)
+WINDOWS = ((16, 4), (60, 12))
 
 # A notice wrapped at a fixed width is looked for in a line and this many after it.
 LINES_AHEAD = 11
@@ -198,7 +198,7 @@ def _ngrams(text: str, size: int) -> Column:
 
 def _hashes(text: str) -> Column:
     """Hashes of the distinct words and word pairs."""
-    return F.transform(F.array_union(_ngrams(text, 1), _ngrams(text, 2)), lambda g: F.pmod(F.xxhash64(g), F.lit(2048)))
+    return F.transform(F.array_union(_ngrams(text, 1), _ngrams(text, 2)), lambda g: F.xxhash64(g))
 
 
 def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -318,3 +318,10 @@ the Free Software Foundation, either version 3 of the License, or
     got = licence_families([*texts, "first part\nReleased under the MIT License\nReleased under the BSD License\nlast part"])
     assert [g.get(2) for g in got[:4]] == ["mit", "bsd", "mpl", "gpl"]
     assert got[4] == {1: "mit", 2: "bsd"}
+
+
+def test_licence_notices_inside_long_lines(licence_families):
+    notices = {"Released under the MIT License": "mit", "Licensed under the Apache License, Version 2.0": "apache",
+               "Released under the GPL version 3": "gpl", "Licensed under CC BY-NC 4.0": "cc-by-nc"}
+    texts = [f"{prose(n)} {notice} {prose(40)}" for notice in notices for n in (300, 1000) for _ in range(5)]
+    assert licence_families(texts) == [{0: family} for family in notices.values() for _ in range(10)]
