@@ -20,6 +20,12 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GNU General Public License, version 2 or later.",
         "Released under the GPL version 3.",
+        "Released under GPLv3.",
+        "Licensed under the GPLv2.",
+        "under GPLv3",
+        "under the GPLv3",
+        "under GPLv2",
+        "under the GPLv2",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "You should have received a copy of the GNU General Public License along with this program.",
     ],
@@ -46,6 +52,8 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
         "Released under the Mozilla Public License 2.0.",
+        "Distributed under the MPL 2.0.",
+        "Licensed under MPL 2.0.",
         "If a copy of the MPL was not distributed with this file, you can obtain one at http://mozilla.org/MPL/2.0/ under this license.",
     ],
     "cc-by": [

@@ -26,8 +26,11 @@ from alertlake.llm.text import column
 
 UNKNOWN = "unknown"
 
-# Every notice speaks of at least one of these; other paragraphs are not scored.
-CUES = r"(?i)licen[cs]|copyright|permission|redistribut|warrant|creative commons|\b[al]?gpl\b"
+# Every notice speaks of at least one of these; other passages are not scored. MIT in lower case is a common German word.
+CUES = (
+    r"(?i)licen[cs]|copyright|permission|redistribut|warrant|creative\s+commons|\b[al]?gpl(?:\b|[-v]?\d)|\bcc[ -]by\b"
+    r"|\bmpl(?:\b|[-v]?\d)|\bmozilla\s+public\b|\bapache(?:\b|[-v]?\d)|\bbsd\b|(?-i:\bMIT\b)"
+)
 
 # Where a sentence ends: at white space after its mark, but not inside "v. 2.0".
 SENTENCE_END = r"(?<=[.!?;])\s++(?!\d)"

@@ -325,3 +325,8 @@ def test_licence_notices_inside_long_lines(licence_families):
                "Released under the GPL version 3": "gpl", "Licensed under CC BY-NC 4.0": "cc-by-nc"}
     texts = [f"{prose(n)} {notice} {prose(40)}" for notice in notices for n in (300, 1000) for _ in range(5)]
     assert licence_families(texts) == [{0: family} for family in notices.values() for _ in range(10)]
+
+
+def test_short_forms_of_licence_names(licence_families):
+    texts = {"Released under GPLv3.": "gpl", "Available under CC BY-SA 4.0.": "cc-by-sa", "Distributed under the MPL 2.0.": "mpl"}
+    assert licence_families([*texts, "Sie kam mit dem Zug."]) == [*({0: f} for f in texts.values()), {}]
