@@ -165,7 +165,8 @@ def repaired_turns(inspected: DataFrame, edits: DataFrame) -> DataFrame:
     plan = edits.select("no_id", "id", "block", "state", "audit", "before")
     turns = inspected.select("no_id", "id", "block", "place", "turn", "role", "text", "code").join(plan, ["no_id", "id", "block"])
     fields = "no_id boolean, id string, step long, turn long, role string, text string"
-    done = turns.withColumn("turn", F.col("turn").cast("long")).repartition("no_id", "id", "block")
+    # The join may deal a large block over several tasks. Dealing by another key than the join's brings it together again.
+    done = turns.withColumn("turn", F.col("turn").cast("long")).repartition(F.xxhash64("no_id", "id", "block"))
     done = done.sortWithinPartitions("no_id", "id", "block", "place").mapInArrow(_apply_edits, fields)
     return done.select(F.when(~F.col("no_id"), F.col("id")).alias("conversation"), "step", "turn", "role", "text")
 
