@@ -22,6 +22,7 @@ from alertlake.llm import (
     packing,
     repeated_passages,
     simhash,
+    whitening,
 )
 from alertlake.sources.tables import table_path
 
@@ -108,3 +109,11 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every byte covered by a 400-byte string that also starts anywhere else in the corpus."""
     cleaned = repeated_passages.remove_repeats(read_documents(spark, tables_dir), length=400)
     return cleaned.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project every embedding on the eight largest components of all embeddings, scaled to variance one."""
+    found = whitening.whitened_rows(spark.read.parquet(table_path(tables_dir, "embeddings")))
+    return found.select(
+        "vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error"
+    )
