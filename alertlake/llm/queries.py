@@ -15,6 +15,7 @@ from alertlake.llm import (
     compression_classifier,
     compression_rules,
     exact_dedup,
+    hyperminhash,
     language_model,
     license_scan,
     line_runs,
@@ -117,3 +118,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error"
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share 85 percent or more of their five-word shingles."""
+    return hyperminhash.near_copies(read_documents(spark, tables_dir), words=5, percent=85)
