@@ -32,7 +32,7 @@ FEED = [
     ('{"id": "1", "data": {"srcip": "", "dstport": 22}, "source": {"ip": "10.0.0.1"}, "rule": {"mail": true}}',
      {"_id": "1", "srcip": "10.0.0.1", "dstport": "22", "rule_mail": 1, "full_log": ""}),
     ('{"id": "2", "agent": {"ip": "10.0.0.9"}, "data": {"protocol": "tcp"}, "rule": {"mail": "no"}, "full_log": null}',
-     {"_id": "2", "srcip": "10.0.0.9", "proto": "tcp", "rule_mail": 0, "full_log": None}),
+     {"_id": "2", "srcip": "10.0.0.9", "proto": "tcp", "rule_mail": 1, "full_log": None}),
     ('  {"id": "3", "id": "4", "full_log": "x"}\r', {"_id": "4", "srcip": None, "rule_mail": 0, "full_log": "x"}),
     ('{"srcip": "10.0.0.3", "data": {"src_ip": "10.0.0.4"}}', {"_id": None, "srcip": "10.0.0.3", "full_log": ""}),
 ]
@@ -58,6 +58,32 @@ def test_network_alerts_fall_through_on_null_only(spark):
     assert (second.srcip, second.timestamp, second.raw_timestamp, second.rule_mail) == (None, "t", "p", 0)
 
 
+@pytest.mark.parametrize("value", ["true", "false", "null", "0", "0.0", "-0e3", "1", "0.5", '""', '"no"', '"0"', "[]", "[0]", "{}", '{"a": 1}'])
+def test_mail_is_set_unless_its_value_is_blank(spark, value):
+    rows = _objects(spark, [f'{{"rule": {{"mail": {value}}}}}'])
+    assert normalize_alerts(rows).first().rule_mail == bool(json.loads(value))
+    assert network_alerts(rows).first().rule_mail == (value == "true")
+
+
+def test_numbers_in_text_columns_keep_their_spelling(spark):
+    line = '{"id": 1700000000.10, "data": {"src_port": 22.0, "dstport": 443, "id": 12345678901234567890123}, "agent": {"id": 1.50}}'
+    row = network_alerts(_objects(spark, [line])).first()
+    assert (row["_id"], row.srcport, row.dstport, row.data_id, row.agent_id) == (
+        "1700000000.10", "22.0", "443", "12345678901234567890123", "1.50")
+
+
+def test_each_load_leaves_a_report(spark, sf_dir, tmp_path):
+    store = str(tmp_path / "store")
+    for load in ("first", "second"):
+        ingest.ingest_alert_lines(spark, sf_dir, store_dir=store, batch_id=load)
+    reports = {r.load: (r.inserted, r.skipped, r.bad) for r in ingest.load_reports(spark, store).read().collect()}
+    assert reports["first"] == tuple(ingest.ingest_load_report(spark, sf_dir).first())
+    kinds = [_parse(line) for _, _, line in _lines(sf_dir)]
+    without_id = sum(s == "object" and o.get("id") is None for s, o in kinds)
+    objects = sum(s == "object" for s, _ in kinds)
+    assert reports["second"] == (without_id, objects - without_id, reports["first"][2])
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_root):
     return os.path.join(data_root, request.param)
