@@ -16,9 +16,10 @@ from alertlake.models.isolation import fit_isolation_forest
 from alertlake.operators.features import online_features as online_feature_rows
 from alertlake.operators.scoring import minmax_column
 from alertlake.operators.views import alerts_view
-from alertlake.plans.ingest import alert_store
+from alertlake.plans.ingest import loaded_alerts, streamed_alerts
+from alertlake.plans.scoring import PUBLISHED
 from alertlake.sources import schemas
-from alertlake.sources.store import SnapshotTable
+from alertlake.sources.store import PartedTable
 from alertlake.sources.tables import Tables, table_path, work_dir
 from alertlake.streaming import jobs
 
@@ -29,13 +30,14 @@ STREAM_INGEST_COLUMNS = ["_id", "timestamp", "srcip", "dstip", "srcport", "dstpo
 
 def stream_ingest_alerts(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                          max_files: int | None = None, lines_path: str | None = None) -> DataFrame:
-    """Load the raw feed as a stream into the alert store with id dedup that survives restarts;
-    returns every row the stream appended."""
+    """Load the raw feed as a stream into the alert store with id dedup that survives restarts and files that arrive
+    out of order; returns every row the stream appended."""
     store_dir = store_dir or work_dir(spark, "alert_store")
-    store = alert_store(spark, tables_dir, store_dir)
+    streamed = streamed_alerts(spark, store_dir)
     path = lines_path or table_path(tables_dir, "alert_lines")
-    appended = jobs.stream_ingest(spark, path, store, f"{store_dir}/stream", max_files)
-    return appended.select(*STREAM_INGEST_COLUMNS)
+    jobs.stream_ingest(spark, path, streamed, loaded_alerts(spark, tables_dir, store_dir).read, f"{store_dir}/stream", max_files)
+    found = streamed.read()
+    return (spark.createDataFrame([], streamed.schema) if found is None else found).select(*STREAM_INGEST_COLUMNS)
 
 
 def anomaly_scorer(training_alerts: DataFrame, n_trees: int = 200, seed: int = 42):
@@ -66,10 +68,9 @@ def stream_score_alerts(spark: SparkSession, tables_dir: str, store_dir: str | N
     online profile and upsert the ones not yet published into the published scores."""
     store_dir = store_dir or work_dir(spark, "score_store")
     t = Tables(spark, tables_dir)
-    published = SnapshotTable(spark, f"{store_dir}/published", "id string, risk_score double, risk_bucket string, "
-                                                                "scored_at string")
-    if published.current_version() is None:
-        published.commit(t.alert_scores.where(F.col("model") == "published"))
+    published = PartedTable(spark, f"{store_dir}/published_stream", PUBLISHED)
+    if published.parts() is None:
+        published.replace(t.alert_scores.where(F.col("model") == "published"))
     scorer = anomaly_scorer(alerts_view(t.alert_events))
     events = jobs.file_stream(spark, table_path(tables_dir, "alert_events"), schemas.ALERT_EVENTS, max_files)
     return jobs.stream_score(spark, alerts_view(events), published, scorer, _now(),
@@ -82,9 +83,9 @@ def stream_fill_staging(spark: SparkSession, tables_dir: str, store_dir: str | N
     leaving rows already scored untouched; returns the staging table after the run."""
     store_dir = store_dir or work_dir(spark, "staging_store")
     staging = Tables(spark, tables_dir).alert_staging
-    table = SnapshotTable(spark, f"{store_dir}/alert_staging", schemas.ALERT_STAGING)
-    if table.current_version() is None:
-        table.commit(staging)
+    table = PartedTable(spark, f"{store_dir}/alert_staging", schemas.ALERT_STAGING)
+    if table.parts() is None:
+        table.replace(staging)
     scorer = anomaly_scorer(staging)
     stream = jobs.file_stream(spark, table_path(tables_dir, "alert_staging"), schemas.ALERT_STAGING, max_files)
     jobs.run_available(stream, jobs.fill_batch_handler(table, scorer), f"{store_dir}/_checkpoint/fill")

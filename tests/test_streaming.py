@@ -50,17 +50,40 @@ def test_stream_ingest_equals_batch_across_restart(spark, sf_dir, tmp_path):
     assert _rows(streamed) == _rows(batch)
 
 
+def test_files_in_reverse_order_give_the_batch_load(spark, sf_dir, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    lines = read_table(spark, sf_dir, "alert_lines")
+    # The same alert ids stand in all files, with other contents: made up so that order matters.
+    again = lines.withColumns({"file_path": F.concat(F.lit("0000-"), "file_path"), "line": F.regexp_replace("line", '"level": ?[0-9]+', '"level": 1')})
+    whole = str(tmp_path / "whole" / "alert_lines.parquet")
+    lines.union(again).coalesce(1).write.parquet(whole)
+    for i, part in enumerate([lines, again]):
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        for name in os.listdir(tmp_path / f"part{i}"):
+            if name.endswith(".parquet"):
+                os.link(tmp_path / f"part{i}" / name, feed / f"{i}-{name}")
+                os.utime(feed / f"{i}-{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    os.symlink(os.path.join(sf_dir, "alert_events.parquet"), tmp_path / "whole" / "alert_events.parquet")
+    store = str(tmp_path / "store")
+    streamed = streaming.stream_ingest_alerts(spark, sf_dir, store_dir=store, max_files=1, lines_path=str(feed))
+    batch = ingest.ingest_alert_lines(spark, str(tmp_path / "whole"), store_dir=str(tmp_path / "batch"))
+    assert _rows(streamed) == _rows(batch)
+    known = ingest.alert_store(spark, sf_dir, store).read()
+    assert known.count() == read_table(spark, sf_dir, "alert_events").count() + streamed.count()
+    assert ingest.ingest_alert_lines(spark, sf_dir, store_dir=store).where("_id is not null").count() == 0
+
+
 def test_replayed_micro_batch_adds_nothing(spark, sf_dir, tmp_path):
-    store = ingest.alert_store(spark, sf_dir, str(tmp_path / "store"))
-    handle = jobs.ingest_batch_handler(store, str(tmp_path / "rejects"))
+    streamed = ingest.streamed_alerts(spark, str(tmp_path / "store"))
+    stored = lambda: read_table(spark, sf_dir, "alert_events")
+    handle = jobs.ingest_batch_handler(streamed, stored, str(tmp_path / "rejects"))
     lines = read_table(spark, sf_dir, "alert_lines")
     handle(lines, 0)
-    first = store.appended().count()
-    handle(lines, 0)
-    assert store.appended().count() == first
-    handle(lines, 1)
-    assert store.appended().where("_id IS NOT NULL").count() == store.appended(exclude_batch=f"{1:012d}").where(
-        "_id IS NOT NULL").count()
+    first = sorted(map(str, streamed.read().collect()))
+    for replay in (0, 1):
+        handle(lines, replay)
+        assert sorted(map(str, streamed.read().collect())) == first
 
 
 def test_fill_staging_keeps_scored_rows(spark, sf_dir, tmp_path):
