@@ -41,7 +41,7 @@ class Limits:
 
 
 # Wide limits around the ratios of natural prose at zstandard level 3; lists and tables of words pass. They hold for
-# every corpus, and alone for lengths of which it has too few documents to tell what is usual.
+# every corpus. The more texts of a length it has, the closer the limits move to what is usual for them.
 BANDS = (
     Limits(500, 0.35, 1.00),
     Limits(1_000, 0.32, 0.88),
@@ -56,11 +56,13 @@ BANDS = (
 
 @dataclass(frozen=True)
 class Usual:
-    """Ratios between which the densest half of a corpus lies, by the binary logarithm of the length."""
+    """Ratios between which the densest half of a corpus lies, by the binary logarithm of the length, and how much each
+    counts against the wide limits: nearly 1 for a length with many texts, 0 for one without."""
 
     log_bytes: tuple[float, ...] = ()
     lowest: tuple[float, ...] = ()
     highest: tuple[float, ...] = ()
+    weight: tuple[float, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class Rules:
     margin_below: float = 2.0
     margin_above: float = 5.0
     least_width: float = 0.01
-    least_texts: int = 100  # different texts of about one length that tell what is usual for it
+    wide_texts: int = 10  # the wide limits count as much as so many different texts of a length
     min_words: int = 50
     max_repeat_percent: int = 50
     level: int = 3
@@ -88,11 +90,16 @@ def usual_ratios(docs: DataFrame, text: str = "text", rules: Rules = Rules()) ->
     counts = distinct.groupBy(
         F.floor(F.log2("size") * CLASSES).alias("class"), F.floor(F.col("ratio") * BINS).alias("bin")
     ).count().orderBy("class", "bin").toPandas()
-    found = []
-    for number, rows in counts.groupby("class"):
-        if rows["count"].sum() >= rules.least_texts:
-            found.append(((number + 0.5) / CLASSES, *_densest_half(rows["bin"].to_numpy(), rows["count"].to_numpy())))
-    return Usual(*zip(*found)) if found else Usual()
+    halves = {number: (*_densest_half(rows["bin"].to_numpy(), rows["count"].to_numpy()), rows["count"].sum())
+              for number, rows in counts.groupby("class")}
+    if not halves:
+        return Usual()
+    classes = np.arange(min(halves) - 1, max(halves) + 2)
+    low, high, texts = (np.array([halves[c][i] for c in sorted(halves)]) for i in range(3))
+    weight = np.zeros(len(classes))
+    weight[np.isin(classes, sorted(halves))] = texts / (texts + rules.wide_texts)
+    columns = ((classes + 0.5) / CLASSES, np.interp(classes, sorted(halves), low), np.interp(classes, sorted(halves), high), weight)
+    return Usual(*(tuple(c.tolist()) for c in columns))
 
 
 def judge(
@@ -199,9 +206,9 @@ def _within(lengths: np.ndarray, ratios: np.ndarray, rules: Rules, usual: Usual)
         logs = np.log2(np.maximum(lengths, 1))
         low, high = np.interp(logs, usual.log_bytes, usual.lowest), np.interp(logs, usual.log_bytes, usual.highest)
         width = np.maximum(high - low, rules.least_width)
-        known = (logs >= usual.log_bytes[0] - 0.5 / CLASSES) & (logs <= usual.log_bytes[-1] + 0.5 / CLASSES)
-        lowest = np.where(known, np.maximum(lowest, low - rules.margin_below * width), lowest)
-        highest = np.where(known, np.minimum(highest, high + rules.margin_above * width), highest)
+        weight = np.interp(logs, usual.log_bytes, usual.weight)
+        lowest = lowest + weight * np.maximum(low - rules.margin_below * width - lowest, 0)
+        highest = highest - weight * np.maximum(highest - high - rules.margin_above * width, 0)
     return (ratios >= lowest) & (ratios <= highest)
 
 

@@ -213,6 +213,22 @@ def test_limits_follow_the_corpus_and_not_its_copies(spark):
     assert kept["good"] > 0.99 and kept["strewn"] < 0.05 and kept["half"] == 0
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_corpus(spark):
+    # Made up for the test: junk of three kinds, about 3,400 bytes each, beside more and more prose of that length.
+    def text(size):
+        return " ".join("".join(RANDOM.choice(SYLLABLES) for _ in range(RANDOM.randint(1, 3))) for _ in range(size // 3))[:size]
+
+    junk = ["".join(w + RANDOM.choice(["### ", "%%% ", "&&& "]) for w in text(3000).split())[:3400],
+            text(1700) + base64.b64encode(RANDOM.randbytes(1700)).decode()[:1700],
+            text(1700) + " " + " ".join(RANDOM.choice(["one", "two", "three"]) for _ in range(500))[:1700]]
+    prose_texts = [text(RANDOM.randint(2900, 3900)) for _ in range(1000)]
+    for beside in (50, 98, 99, 100, 1000):
+        rows = [(t, "junk") for t in junk] + [(t, "prose") for t in prose_texts[:beside]]
+        got = compression_rules.judge(spark.createDataFrame(rows, "text string, kind string"), carry=["kind"])
+        kept = Counter(r.kind for r in got.where("kept").select("document.kind").collect())
+        assert kept["junk"] == 0 and kept["prose"] > 0.98 * beside
+
+
 def test_classifier_tells_held_out_texts_apart(spark, docs, empty):
     good = [(prose(80), True) for _ in range(150)]
     bad = [("".join(RANDOM.choice("#$%!?*") + w.upper() for w in prose(60).split()), False) for _ in range(150)]
