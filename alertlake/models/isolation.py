@@ -104,6 +104,7 @@ class IsolationForestModel:
     """A grown forest as NumPy node arrays (trees x nodes), small enough to broadcast."""
 
     def __init__(self, table: pd.DataFrame, columns: Sequence[str], sample: int):
+        self.nodes = table
         self.columns = list(columns)
         self.sample = sample
         n_trees = int(table["tree"].max()) + 1 if len(table) else 0

@@ -49,6 +49,21 @@ def time_split(labeled: DataFrame, frac: float = 0.8, ts_col: str = "timestamp")
     )
 
 
+def early_rows(rows: DataFrame, frac: float = 0.8) -> DataFrame:
+    """``rows`` with ``split``: the first floor(n * frac) by timestamp (nulls last) and id are train, and with them all
+    rows equal in both to the last of these; the others are test. So rows of one alert are never parted."""
+    ranked = rank_rows(rows.withColumn("_all", F.lit(0)), ["_all"],
+                       [F.col("timestamp").asc_nulls_last(), F.col("id").asc_nulls_last()], "_pos")
+    last = ranked.where(F.col("_pos") == math.floor(ranked.count() * frac)).select("timestamp", "id").first()
+    if last is None:
+        train = F.lit(False)
+    else:
+        same = F.col("timestamp").eqNullSafe(F.lit(last.timestamp)) & (F.col("id") <= last.id)
+        before = F.col("timestamp").isNotNull() if last.timestamp is None else F.coalesce(F.col("timestamp") < last.timestamp, F.lit(False))
+        train = same | before
+    return ranked.withColumn("split", F.when(train, "train").otherwise("test")).drop("_all", "_pos")
+
+
 def _class_test_counts(labeled: DataFrame, test_size: float, label: str) -> dict:
     counts = {r[label]: r["n"] for r in labeled.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())

@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 from alertlake.functions.buckets import PROFILES, bucket, profile_bucket
 from alertlake.models import forests as fo
 from alertlake.models import isolation as iso
+from alertlake.models.anomaly import forest_table, saved_or_fitted
 from alertlake.models.registry import load_model, save_model
 from alertlake.models.training import bounded_rows, feature_columns, stratified_folds, time_split, training_rows
 from alertlake.operators import evaluation as ev
 from alertlake.operators import scoring as sc
-from alertlake.operators.features import align_features
+from alertlake.operators.features import align_features, base_features
 from alertlake.sources import schemas
 from alertlake.sources.sinks import write_report_csv
-from alertlake.sources.store import SnapshotTable, upsert_by_id
-from alertlake.sources.tables import Tables, table_fingerprint, work_dir
+from alertlake.sources.store import PartedTable, SnapshotTable, upsert_by_id
+from alertlake.sources.tables import Tables, checkpoint_dir, table_fingerprint, work_dir
 
 SCORES = "model string, id string, risk_score double, risk_bucket string, scored_at string"
 METHODS = {"rf": "isotonic", "brf": "sigmoid"}
@@ -129,19 +130,41 @@ def train_isolation_forest(spark: SparkSession, tables_dir: str, n_trees: int =
     """Anomaly score of every stored feature row, rescaled to [0, 1] and bucketed (anomaly profile);
     written as the anomaly model's score table."""
     store_dir = store_dir or work_dir(spark, "score_store")
-    rows = Tables(spark, tables_dir).feature_rows
-    feats = rows.select(
-        "id",
-        *[(F.coalesce(F.col(c).cast("double"), F.lit(-1.0 if c == "dst_port" else 0.0))).alias(c)
-          for c in ISOLATION_FEATURES],
-    )
+    checkpoint_dir(spark)
+    feats = isolation_inputs(Tables(spark, tables_dir).feature_rows)
     forest = iso.fit_isolation_forest(feats, ISOLATION_FEATURES, n_trees, sample, seed)
-    raw = forest.score(feats)
+    raw = forest.score(feats).select("id", "raw_score").checkpoint()  # scored once, for the range and for the result
     scaled = sc.minmax_column(raw, "raw_score", "risk_score")
-    out = scaled.select("id", "risk_score", profile_bucket("risk_score", "anomaly").alias("risk_bucket"))
-    table = SnapshotTable(spark, f"{store_dir}/scores_iforest", "id string, risk_score double, risk_bucket string")
-    version = table.commit(out)
-    return table.read(version)
+    table = anomaly_scores(spark, store_dir)
+    table.replace(scaled.select("id", "risk_score", profile_bucket("risk_score", "anomaly").alias("risk_bucket")))
+    return table.read()
+
+
+def isolation_inputs(rows: DataFrame) -> DataFrame:
+    """Feature rows as doubles; a missing port counts as -1, any other gap as 0."""
+    return rows.select("id", *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0 if c == "dst_port" else 0.0)).alias(c)
+                               for c in ISOLATION_FEATURES])
+
+
+def anomaly_scores(spark: SparkSession, store_dir: str) -> PartedTable:
+    """The anomaly model's score table."""
+    return PartedTable(spark, f"{store_dir}/scores_iforest", "id string, risk_score double, risk_bucket string")
+
+
+def score_new_anomalies(spark: SparkSession, tables_dir: str, store_dir: str | None = None, n_trees: int = 200) -> DataFrame:
+    """Anomaly scores of the alerts that have no feature row yet, by a model fitted once on the stored feature rows.
+
+    The model stays in the store with its score range, so later runs fit nothing and an alert keeps its score. The
+    scores go to the anomaly model's score table; an alert stored more than once has as many rows.
+    """
+    store_dir = store_dir or work_dir(spark, "score_store")
+    checkpoint_dir(spark)
+    t = Tables(spark, tables_dir)
+    model = saved_or_fitted(forest_table(spark, store_dir, "features"), lambda: isolation_inputs(t.feature_rows), ISOLATION_FEATURES, n_trees)
+    new = model.score(isolation_inputs(base_features(t.alert_events, t.feature_rows)))
+    scored = new.select("id", "risk_score", profile_bucket("risk_score", "anomaly").alias("risk_bucket")).checkpoint()
+    anomaly_scores(spark, store_dir).upsert(scored)
+    return scored
 
 
 def _fold_metrics(scored: DataFrame, thr: float = 0.5) -> DataFrame:

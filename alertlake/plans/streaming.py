@@ -12,9 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.models.isolation import fit_isolation_forest
+from alertlake.models.anomaly import forest_table, saved_or_fitted
 from alertlake.operators.features import online_features as online_feature_rows
-from alertlake.operators.scoring import minmax_column
 from alertlake.operators.views import alerts_view
 from alertlake.plans.ingest import loaded_alerts, streamed_alerts
 from alertlake.plans.scoring import PUBLISHED
@@ -40,22 +39,11 @@ def stream_ingest_alerts(spark: SparkSession, tables_dir: str, store_dir: str |
     return (spark.createDataFrame([], streamed.schema) if found is None else found).select(*STREAM_INGEST_COLUMNS)
 
 
-def anomaly_scorer(training_alerts: DataFrame, n_trees: int = 200, seed: int = 42):
-    """An isolation forest on online features of ``training_alerts``; returns a scorer of
-    six-column alerts giving ``risk_score`` in [0, 1] (rescaled by the training range, clipped)."""
-    feats = online_feature_rows(training_alerts)
-    forest = fit_isolation_forest(feats, ONLINE, n_trees=n_trees, seed=seed)
-    bounds = minmax_column(forest.score(feats), "raw_score", "_s").agg(
-        F.min("raw_score").alias("lo"), F.max("raw_score").alias("hi")).first()
-    lo, hi = float(bounds.lo or 0.0), float(bounds.hi or 1.0)
-
-    def score(alerts: DataFrame) -> DataFrame:
-        raw = forest.score(online_feature_rows(alerts))
-        span = hi - lo
-        scaled = F.lit(0.0) if span == 0 else (F.col("raw_score") - lo) / span
-        return raw.select("id", F.least(F.lit(1.0), F.greatest(F.lit(0.0), scaled)).alias("risk_score"))
-
-    return score
+def anomaly_scorer(spark: SparkSession, store_dir: str, training_alerts: DataFrame, n_trees: int = 200) -> jobs.ScoreFn:
+    """A scorer of six-column alerts by the online anomaly model of the store; without one, it is fitted on
+    ``training_alerts`` and saved, so a restarted stream goes on with the same scores."""
+    model = saved_or_fitted(forest_table(spark, store_dir, "online"), lambda: online_feature_rows(training_alerts), ONLINE, n_trees)
+    return lambda alerts: model.score(online_feature_rows(alerts)).select("id", "risk_score")
 
 
 def _now() -> str:
@@ -71,7 +59,7 @@ def stream_score_alerts(spark: SparkSession, tables_dir: str, store_dir: str | N
     published = PartedTable(spark, f"{store_dir}/published_stream", PUBLISHED)
     if published.parts() is None:
         published.replace(t.alert_scores.where(F.col("model") == "published"))
-    scorer = anomaly_scorer(alerts_view(t.alert_events))
+    scorer = anomaly_scorer(spark, store_dir, alerts_view(t.alert_events))
     events = jobs.file_stream(spark, table_path(tables_dir, "alert_events"), schemas.ALERT_EVENTS, max_files)
     return jobs.stream_score(spark, alerts_view(events), published, scorer, _now(),
                              f"{store_dir}/_checkpoint/score")
@@ -86,7 +74,7 @@ def stream_fill_staging(spark: SparkSession, tables_dir: str, store_dir: str | N
     table = PartedTable(spark, f"{store_dir}/alert_staging", schemas.ALERT_STAGING)
     if table.parts() is None:
         table.replace(staging)
-    scorer = anomaly_scorer(staging)
+    scorer = anomaly_scorer(spark, store_dir, staging)
     stream = jobs.file_stream(spark, table_path(tables_dir, "alert_staging"), schemas.ALERT_STAGING, max_files)
     jobs.run_available(stream, jobs.fill_batch_handler(table, scorer), f"{store_dir}/_checkpoint/fill")
     return table.read()

@@ -56,7 +56,8 @@ class AppendTable:
         self.schema_ddl = schema_ddl
         self.base = base
 
-    def _batch_ids(self) -> list[str]:
+    def batches(self) -> list[str]:
+        """Ids of the committed batches."""
         out = []
         for name in _children(self.spark, self.root):
             if name.startswith("batch_id=") and _exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
@@ -65,13 +66,16 @@ class AppendTable:
 
     def appended(self, exclude_batch: str | None = None) -> DataFrame:
         """All committed batches (without the base), optionally leaving one batch out."""
-        ids = [i for i in self._batch_ids() if i != exclude_batch]
+        ids = [i for i in self.batches() if i != exclude_batch]
         schema = struct_of(self.schema_ddl)
         if not ids:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.root}/batch_id={i}" for i in ids]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def batch(self, batch_id: str) -> DataFrame:
+        return self.spark.read.schema(struct_of(self.schema_ddl)).parquet(f"{self.root}/batch_id={batch_id}")
+
     def read(self, exclude_batch: str | None = None) -> DataFrame:
         cols = [f.name for f in struct_of(self.schema_ddl).fields]
         added = self.appended(exclude_batch)
@@ -82,9 +86,8 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: str) -> DataFrame:
         """Write ``rows`` as batch ``batch_id`` (replacing an earlier write of it); return the batch."""
         cols = [f.name for f in struct_of(self.schema_ddl).fields]
-        path = f"{self.root}/batch_id={batch_id}"
-        rows.select(*cols).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(struct_of(self.schema_ddl)).parquet(path)
+        rows.select(*cols).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        return self.batch(batch_id)
 
 
 class SnapshotTable:

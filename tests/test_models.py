@@ -86,6 +86,29 @@ def test_isolation_forest_laws(spark, sf_dir, tmp_path):
     assert per_features.where("k > 1").count() == 0
 
 
+def test_new_anomalies_keep_their_scores(spark, data_root, tmp_path, monkeypatch):
+    from alertlake.models import anomaly
+    from alertlake.operators.features import base_features
+    from alertlake.sources.tables import Tables
+
+    tables, store = f"{data_root}/odd", str(tmp_path)
+    t = Tables(spark, tables)
+    first = models.score_new_anomalies(spark, tables, store_dir=store, n_trees=20).collect()
+    new = base_features(t.alert_events, t.feature_rows)
+    assert sorted(r.id for r in first) == sorted(r.id for r in new.select("id").collect())
+    for r in first:
+        assert r.risk_bucket == ("Critical" if r.risk_score >= 0.95 else "High" if r.risk_score >= 0.80 else "Medium" if r.risk_score >= 0.50 else "Low")
+    monkeypatch.setattr(anomaly, "fit_isolation_forest", None)  # a second fit would fail
+    assert sorted(models.score_new_anomalies(spark, tables, store_dir=store).collect()) == sorted(first)
+    model = anomaly.saved_or_fitted(anomaly.forest_table(spark, store, "features"), None, models.ISOLATION_FEATURES)
+    stored = model.score(models.isolation_inputs(t.feature_rows))
+    assert stored.agg(F.min("risk_score"), F.max("risk_score")).first() == (0.0, 1.0)
+    both = stored.unionByName(model.score(models.isolation_inputs(new)))
+    assert both.groupBy(*models.ISOLATION_FEATURES).agg(F.countDistinct("risk_score").alias("k")).where("k > 1").count() == 0
+    kept = {r.id: r.risk_score for r in models.anomaly_scores(spark, store).read().collect()}
+    assert kept == {r.id: r.risk_score for r in first}
+
+
 def test_cv_summary(spark):
     per_fold = spark.createDataFrame([("rf", 0, 0.5, 0.4, 0.6), ("rf", 1, 0.7, 0.6, 0.8)],
                                      "model string, fold int, f1 double, precision double, recall double")

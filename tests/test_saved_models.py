@@ -104,3 +104,22 @@ def test_streamed_scores_survive_a_restart(spark, tables_dir, tmp_path):
     assert all((r.risk_bucket == "Critical") == (r.risk_score >= PROFILES["online"][0]) for r in new)
     again = saved_models.stream_saved_scores(spark, tables_dir, str(tmp_path))
     assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))
+
+
+def test_staging_is_filled_by_the_saved_model(spark, tables_dir, tmp_path):
+    t = Tables(spark, tables_dir)
+    want = walked(t, "online", online_features(t.alert_staging.where("risk_score is null")).collect())
+    for _ in range(2):
+        filled = saved_models.stream_fill_saved(spark, tables_dir, store_dir=str(tmp_path), max_files=1)
+        got = {r.id: r for r in filled.collect()}
+        before = {r.id: r for r in t.alert_staging.collect()}
+        assert filled.columns == t.alert_staging.columns and got.keys() == before.keys()
+        for i, old in before.items():
+            if old.risk_score is not None:
+                assert got[i] == old
+            elif i is not None:
+                assert got[i].risk_score == pytest.approx(want[i], abs=1e-12)
+                critical, high, medium = PROFILES["online"]
+                score = got[i].risk_score
+                assert got[i].risk_bucket == ("Critical" if score >= critical else "High" if score >= high else "Medium" if score >= medium else "Low")
+                assert got[i][:6] == old[:6]
