@@ -1,8 +1,9 @@
 """Saving and loading trained risk models.
 
 A registered model is a folder: one sub-folder per fold holding the fitted
-MLlib pipeline(s) and the calibrator, and ``manifest`` holding one JSON line
-with the kind, calibration method, ordered feature list and fold count.
+MLlib pipeline or table of tree nodes and the calibrator, and ``manifest``
+holding one JSON line with the calibration method, ordered feature list, fold
+count and fills.
 Everything is written through Spark, so the folder may live on any file system
 the cluster reads.
 """
@@ -12,39 +13,40 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import SparkSession
 
-from alertlake.models.forests import BaggedForest, CalibratedModel
+from alertlake.models.balanced import NODES, BalancedForest
+from alertlake.models.forests import CalibratedModel, side_by_side
 
 
 def save_model(spark: SparkSession, model: CalibratedModel, path: str, method: str) -> None:
-    bags = 0
-    for k, (m, cal) in enumerate(model.pairs):
-        if isinstance(m, BaggedForest):
-            bags = len(m.models)
-            m.prep.write().overwrite().save(f"{path}/fold={k}/prep")
-            for b, forest in enumerate(m.models):
-                forest.write().overwrite().save(f"{path}/fold={k}/bag={b}")
-        else:
-            m.write().overwrite().save(f"{path}/fold={k}/model")
-        cal.write().overwrite().save(f"{path}/fold={k}/calibrator")
-    manifest = {"method": method, "columns": model.columns, "folds": len(model.pairs), "bags": bags}
+    def save_fold(k: int) -> dict[str, float] | None:
+        fitted, calibrator = model.pairs[k]
+        calibrator.write().overwrite().save(f"{path}/fold={k}/calibrator")
+        if isinstance(fitted, BalancedForest):
+            spark.createDataFrame(fitted.nodes, NODES).coalesce(1).write.mode("overwrite").parquet(f"{path}/fold={k}/nodes")
+            return fitted.fills
+        fitted.write().overwrite().save(f"{path}/fold={k}/model")
+        return None
+
+    fills = side_by_side(save_fold, range(len(model.pairs)))
+    manifest = {"method": method, "columns": model.columns, "folds": len(model.pairs), "fills": fills}
     spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{path}/manifest")
 
 
 def load_model(spark: SparkSession, path: str) -> CalibratedModel:
     manifest = json.loads(spark.read.text(f"{path}/manifest").first()[0])
-    cal_type = IsotonicRegressionModel if manifest["method"] == "isotonic" else LogisticRegressionModel
-    pairs = []
-    for k in range(manifest["folds"]):
-        if manifest["bags"]:
-            m = BaggedForest(PipelineModel.load(f"{path}/fold={k}/prep"),
-                             [RandomForestClassificationModel.load(f"{path}/fold={k}/bag={b}")
-                              for b in range(manifest["bags"])])
+    calibrators = IsotonicRegressionModel if manifest["method"] == "isotonic" else LogisticRegressionModel
+
+    def load_fold(k: int) -> tuple:
+        fills = manifest["fills"][k]
+        if fills is None:
+            fitted = PipelineModel.load(f"{path}/fold={k}/model")
         else:
-            m = PipelineModel.load(f"{path}/fold={k}/model")
-        pairs.append((m, cal_type.load(f"{path}/fold={k}/calibrator")))
-    return CalibratedModel(pairs, manifest["columns"])
+            fitted = BalancedForest(spark.read.schema(NODES).parquet(f"{path}/fold={k}/nodes").toPandas(), fills)
+        return fitted, calibrators.load(f"{path}/fold={k}/calibrator")
+
+    return CalibratedModel(side_by_side(load_fold, range(manifest["folds"])), manifest["columns"])

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,10 @@ def load_trees(trees: DataFrame, model: str) -> SavedTrees:
     nodes = trees.where(F.col("model") == model).toPandas().drop_duplicates(["tree", "node"])
     if nodes.empty:
         raise ValueError(f"no saved model named {model!r}")
+    return trees_from_nodes(nodes)
+
+
+def trees_from_nodes(nodes: pd.DataFrame) -> SavedTrees:
     nodes = nodes.sort_values(["tree", "node"]).reset_index(drop=True)
     place = {key: i for i, key in enumerate(zip(nodes["tree"], nodes["node"]))}
     leaf = (nodes["left_node"] == -1).to_numpy()

@@ -21,11 +21,12 @@ from alertlake.functions.buckets import PROFILES, bucket, profile_bucket
 from alertlake.models import forests as fo
 from alertlake.models import isolation as iso
 from alertlake.models.anomaly import forest_table, saved_or_fitted
+from alertlake.models.balanced import fit_balanced_forest
 from alertlake.models.registry import load_model, save_model
 from alertlake.models.training import bounded_rows, feature_columns, stratified_folds, time_split, training_rows
 from alertlake.operators import evaluation as ev
 from alertlake.operators import scoring as sc
-from alertlake.operators.features import align_features, base_features
+from alertlake.operators.features import base_features
 from alertlake.sources import schemas
 from alertlake.sources.sinks import write_report_csv
 from alertlake.sources.store import PartedTable, SnapshotTable, upsert_by_id
@@ -59,7 +60,7 @@ def split_training(spark: SparkSession, tables_dir: str, frac: float = 0.8) -> t
 def _fitter(kind: str, cols, n_trees: int, max_depth, seed: int):
     if kind == "rf":
         return partial(fo.fit_weighted_forest, cols=cols, n_trees=n_trees, max_depth=max_depth, seed=seed)
-    return partial(fo.fit_balanced_forest, cols=cols, n_trees=n_trees, max_depth=max_depth or 20, min_leaf=10,
+    return partial(fit_balanced_forest, cols=cols, n_trees=n_trees, max_depth=max_depth or 20, min_leaf=10,
                    seed=seed)
 
 
@@ -80,7 +81,7 @@ def trained_model(spark: SparkSession, tables_dir: str, kind: str, n_trees: int
                   cv: int = 5, seed: int = 42, frac: float = 0.8):
     """(calibrated model, train, test, feature columns) for the time split of ``tables_dir``."""
     train, test, cols = split_training(spark, tables_dir, frac)
-    key = (id(spark), table_fingerprint(spark, tables_dir, TRAINING_TABLES), kind, n_trees, max_depth, cv, seed,
+    key = (spark.sparkContext.applicationId, table_fingerprint(spark, tables_dir, TRAINING_TABLES), kind, n_trees, max_depth, cv, seed,
            frac)
     if key not in _FITTED:
         _FITTED[key] = fit_calibrated(train, cols, kind, n_trees, max_depth, cv, seed)
@@ -312,12 +313,10 @@ def calibration_report(spark: SparkSession, tables_dir: str, model: str = "rf",
     return out
 
 
-def score_features(model: fo.CalibratedModel, features: DataFrame, policy: str = "zero") -> DataFrame:
-    """Calibrated probability of every feature row; missing values filled by the fill policy."""
-    arr = align_features(features, model.columns, policy)
-    flat = arr.select("id", *[F.col("features")[i].alias(c) for i, c in enumerate(model.columns)])
-    return model.predict(flat.withColumn("is_important", F.lit(None).cast("int")), "risk_score").select(
-        "id", "risk_score")
+def score_features(model: fo.CalibratedModel, features: DataFrame) -> DataFrame:
+    """Calibrated probability of every feature row. Gaps stay gaps: the model fills them as it learnt in training."""
+    rows = features.select("id", *[F.col(c).try_cast("double").alias(c) for c in model.columns], F.lit(None).cast("int").alias("is_important"))
+    return model.predict(rows, "risk_score").select("id", "risk_score")
 
 
 def train_risk_models(spark: SparkSession, tables_dir: str, n_trees: int = 300, cv: int = 5, seed: int = 42,
@@ -376,7 +375,7 @@ def score_and_publish_delta(spark: SparkSession, tables_dir: str, n_trees: int =
     for kind in ("rf", "brf"):
         todo = sc.score_rows_unscored(t.feature_rows, current, kind)
         fitted, _, _, _ = trained_model(spark, tables_dir, kind, n_trees, None if kind == "rf" else 20, cv, seed)
-        s = score_features(fitted, todo, "zero")
+        s = score_features(fitted, todo)
         thr = thresholds.where(F.col("model") == kind).select("best_thr").first()
         med = max(0.5, float(thr.best_thr)) if thr and thr.best_thr is not None else 0.5
         crit, high, _ = PROFILES["delta"]
