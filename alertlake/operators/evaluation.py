@@ -8,7 +8,8 @@ the running sums run over distinct scores, never over raw rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from alertlake.functions.time import in_window
 from alertlake.operators.ranking import rank_rows, running_sums
 from alertlake.operators.views import ALERT_COLUMNS, labeled_alerts
+from alertlake.sources.tables import checkpoint_dir
 
 METHODS = ("baseline", "rf", "brf")
 
@@ -88,8 +90,8 @@ def score_by_class(eligible: DataFrame) -> DataFrame:
     )
 
 
-def ranked_alerts(labeled: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Total order per method: rank_key descending (nulls last), then id descending."""
+def method_rows(labeled: DataFrame, eligible: DataFrame) -> DataFrame:
+    """The labelled alerts of each ranking method (method, id, rank_key, y), in no order."""
     base = labeled.select(
         F.lit("baseline").alias("method"), "id", F.col("rule_level").cast("double").alias("rank_key"),
         F.col("is_important").alias("y"),
@@ -97,67 +99,85 @@ def ranked_alerts(labeled: DataFrame, eligible: DataFrame) -> DataFrame:
     models = eligible.select(
         F.col("model").alias("method"), "id", F.col("risk_score").alias("rank_key"), F.col("is_important").alias("y")
     )
-    rows = base.unionByName(models)
-    ranked = rank_rows(rows, ["method"], [F.col("rank_key").desc_nulls_last(), F.col("id").desc_nulls_last()])
-    return ranked.select("method", "rank", "id", "rank_key", "y")
+    return base.unionByName(models)
+
+
+def _rank_order() -> list[Column]:
+    return [F.col("rank_key").desc_nulls_last(), F.col("id").desc_nulls_last()]
 
 
-def _method_stats(ranked: DataFrame, methods: Sequence[str]) -> list[tuple[str, int, int]]:
-    """(method, n, pos) for every listed method: one small aggregate, one row per method."""
-    got = {
-        r["method"]: (int(r["n"]), int(r["pos"]))
-        for r in ranked.groupBy("method").agg(F.count(F.lit(1)).alias("n"),
-                                              _count_if(F.col("y") == 1).alias("pos")).collect()
-    }
-    return [(m, *got.get(m, (0, 0))) for m in methods]
+def ranked_alerts(rows: DataFrame) -> DataFrame:
+    """Total order per method: rank_key descending (nulls last), then id descending."""
+    return rank_rows(rows, ["method"], _rank_order()).select("method", "rank", "id", "rank_key", "y")
+
 
+# Steps to a rank key of 1 in the histogram that narrows down the cuts, and the keys beyond which all share a bin.
+RANK_STEPS, RANK_LIMIT = 4096, 32
 
-def _hits_at(ranked: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Important rows among ranks 1..cut for every row of the small ``cuts`` table."""
-    positives = ranked.where(F.col("y") == 1).select("method", "rank")
-    # ``cuts`` holds one row per method and grid point: a few dozen rows.
-    hits = positives.join(F.broadcast(cuts.select(*keys, "cut")), "method").where(F.col("rank") <= F.col("cut"))
-    counted = hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("hits"))
-    return cuts.join(F.broadcast(counted), list(keys), "left").withColumn("hits", F.coalesce("hits", F.lit(0)))
 
+def hits_at_cuts(rows: DataFrame, cuts: Callable[[int], Sequence[int]]) -> dict[str, tuple[int, int, dict[int, int]]]:
+    """By method: its rows, its important rows, and the important ones among the first ``cut`` rows for each cut.
 
-def cumulative_recall(ranked: DataFrame, max_k: float = 0.20, step: float = 0.01,
+    ``cuts`` gives the cuts for a number of rows. A histogram of the rank keys tells which bin each cut falls into. Only
+    the rows of these bins are put in order, so no job sorts all rows.
+    """
+    checkpoint_dir(rows.sparkSession)
+    key = F.greatest(F.lit(-RANK_LIMIT), F.least(F.lit(RANK_LIMIT), F.col("rank_key")))  # NaN counts as greatest
+    step = F.when(F.col("rank_key").isNull(), -RANK_LIMIT * RANK_STEPS - 1).otherwise(F.floor(key * RANK_STEPS))
+    binned = rows.withColumn("bin", step.cast("bigint")).checkpoint()
+    counts = binned.groupBy("method", "bin").agg(F.count(F.lit(1)).alias("n"), _count_if(F.col("y") == 1).alias("pos")).collect()
+    found, inside = {}, []
+    for method in {r["method"] for r in counts}:
+        own = sorted((r for r in counts if r["method"] == method), key=lambda r: -r["bin"])
+        total, hits, before, before_pos = sum(r["n"] for r in own), {}, 0, 0
+        wanted = sorted(set(cuts(total)))
+        for r in own:
+            for cut in (c for c in wanted if before < c <= before + r["n"]):
+                whole = cut == before + r["n"]
+                hits[cut] = before_pos + (r["pos"] if whole else 0)
+                inside += [] if whole else [(method, r["bin"], cut, cut - before)]
+            before, before_pos = before + r["n"], before_pos + r["pos"]
+        found[method] = (total, before_pos, hits)
+    if inside:
+        places = F.broadcast(rows.sparkSession.createDataFrame(inside, "method string, bin bigint, cut bigint, place bigint"))
+        tied = rank_rows(binned.join(places.select("method", "bin").distinct(), ["method", "bin"]), ["method", "bin"], _rank_order())
+        first = tied.where(F.col("y") == 1).join(places, ["method", "bin"]).where(F.col("rank") <= F.col("place"))
+        for r in first.groupBy("method", "cut").count().collect():
+            found[r["method"]][2][r["cut"]] += r["count"]
+    return found
+
+
+def cumulative_recall(rows: DataFrame, max_k: float = 0.20, step: float = 0.01,
                       methods: Sequence[str] = METHODS) -> DataFrame:
     """Recall within the top fraction k for k on a grid up to ``max_k``."""
-    spark = ranked.sparkSession
-    rows = []
-    for method, n, pos in _method_stats(ranked, methods):
-        if n == 0:
-            continue
-        i = 1
-        while i * step <= max_k + 1e-9:
-            rows.append((method, i, i * step, n, pos))
-            i += 1
-    cuts = spark.createDataFrame(rows, "method string, i int, k double, n bigint, pos bigint").withColumn(
-        "cut", F.least(F.greatest(F.lit(1), F.bround(F.col("n") * F.col("k"), 0).cast("bigint")), F.col("n"))
-    )
-    hits = _hits_at(ranked, cuts, ["method", "i"])
+    shares = [i * step for i in range(1, math.floor((max_k + 1e-9) / step) + 1)]
+
+    def cut(n: int, k: float) -> int:
+        return min(max(1, round(n * k)), n)
+
+    found = hits_at_cuts(rows, lambda n: [cut(n, k) for k in shares])
+    points = [(m, k, cut(found[m][0], k), found[m][1], found[m][2][cut(found[m][0], k)]) for m in methods if m in found for k in shares]
+    hits = rows.sparkSession.createDataFrame(points, "method string, k double, cut bigint, pos bigint, hits bigint")
     return hits.select(
-        "method", F.bround("k", 4).alias("k"), F.col("cut").cast("bigint").alias("cut"),
+        "method", F.bround("k", 4).alias("k"), "cut",
         F.when(F.col("pos") == 0, F.lit(0.0)).otherwise(F.bround(F.col("hits") / F.col("pos"), 4)).alias("recall"),
     )
 
 
-def topk_metrics(ranked: DataFrame, k: float = 0.10, methods: Sequence[str] = METHODS) -> DataFrame:
+def topk_metrics(rows: DataFrame, k: float = 0.10, methods: Sequence[str] = METHODS) -> DataFrame:
     """Totals, hits, recall, precision and lift within each method's top k."""
-    spark = ranked.sparkSession
-    stats = spark.createDataFrame(_method_stats(ranked, methods), "method string, n bigint, pos bigint")
-    cuts = stats.withColumn(
-        "cut",
-        F.when(F.col("n") == 0, F.lit(0)).otherwise(
-            F.greatest(F.lit(1), F.bround(F.col("n") * F.lit(float(k)), 0).cast("bigint"))),
-    )
-    hits = _hits_at(ranked, cuts, ["method"])
+    found = hits_at_cuts(rows, lambda n: [max(1, round(n * k))])
+    totals = []
+    for method in methods:
+        n, pos, hits = found.get(method, (0, 0, {0: 0}))
+        cut = max(1, round(n * k)) if n else 0
+        totals.append((method, n, pos, cut, hits.get(cut, pos)))
+    hits = rows.sparkSession.createDataFrame(totals, "method string, n bigint, pos bigint, cut bigint, hits bigint")
     precision = _div0(F.col("hits"), F.col("cut"))
     base_rate = _div0(F.col("pos"), F.col("n"))
     return hits.select(
         "method", F.col("n").alias("total"), F.col("pos").alias("important"),
-        F.col("cut").cast("bigint").alias("topk_count"), F.col("hits").cast("bigint").alias("topk_important"),
+        F.col("cut").alias("topk_count"), F.col("hits").alias("topk_important"),
         F.bround(_div0(F.col("hits"), F.col("pos")), 4).alias("recall"),
         F.bround(precision, 4).alias("precision"),
         F.when(base_rate == 0, F.lit(0.0)).otherwise(F.bround(precision / base_rate, 2)).alias("lift"),

@@ -18,9 +18,9 @@ def _labeled(t: Tables, since, until) -> DataFrame:
     return ev.labeled_in_window(alerts_view(t.alert_events), t.alert_labels, since, until)
 
 
-def _ranked(t: Tables, since, until) -> DataFrame:
+def _method_rows(t: Tables, since, until) -> DataFrame:
     eligible = ev.eligible_scores(t.alert_scores, t.alert_labels, _windowed(t, since, until), ("rf", "brf"))
-    return ev.ranked_alerts(_labeled(t, since, until), eligible)
+    return ev.method_rows(_labeled(t, since, until), eligible)
 
 
 def label_balance(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
@@ -42,18 +42,18 @@ def score_by_class(spark: SparkSession, tables_dir: str, since=None, until=None)
 
 def ranked_alerts(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     """Labelled alerts in a total order per method, for top-k evaluation."""
-    return _ranked(Tables(spark, tables_dir), since, until)
+    return ev.ranked_alerts(_method_rows(Tables(spark, tables_dir), since, until))
 
 
 def cumulative_recall(spark: SparkSession, tables_dir: str, max_k: float = 0.20, step: float = 0.01, since=None,
                       until=None) -> DataFrame:
     """Recall within the top fraction k of each ranking, k on a grid."""
-    return ev.cumulative_recall(_ranked(Tables(spark, tables_dir), since, until), max_k, step)
+    return ev.cumulative_recall(_method_rows(Tables(spark, tables_dir), since, until), max_k, step)
 
 
 def topk_metrics(spark: SparkSession, tables_dir: str, k: float = 0.10, since=None, until=None) -> DataFrame:
     """Hits, recall, precision and lift within each method's top k."""
-    return ev.topk_metrics(_ranked(Tables(spark, tables_dir), since, until), k)
+    return ev.topk_metrics(_method_rows(Tables(spark, tables_dir), since, until), k)
 
 
 def fp_reduction(spark: SparkSession, tables_dir: str, k: float = 0.10, since=None, until=None) -> DataFrame:

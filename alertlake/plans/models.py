@@ -375,7 +375,7 @@ def score_and_publish_delta(spark: SparkSession, tables_dir: str, n_trees: int =
     for kind in ("rf", "brf"):
         todo = sc.score_rows_unscored(t.feature_rows, current, kind)
         fitted, _, _, _ = trained_model(spark, tables_dir, kind, n_trees, None if kind == "rf" else 20, cv, seed)
-        s = score_features(fitted, todo)
+        s = score_features(fitted, todo.fillna(0))
         thr = thresholds.where(F.col("model") == kind).select("best_thr").first()
         med = max(0.5, float(thr.best_thr)) if thr and thr.best_thr is not None else 0.5
         crit, high, _ = PROFILES["delta"]
