@@ -150,7 +150,8 @@ def burst_counts(events: DataFrame) -> DataFrame:
 
 def burst_features(events: DataFrame, feature_ids: DataFrame) -> DataFrame:
     """One row per feature row: its id and the burst counts of its alert (0 when it has none)."""
-    counts = burst_counts(events.where(F.col("_id").isNotNull())).withColumnRenamed("_id", "id")
+    # Alerts without an id count toward their neighbours.
+    counts = burst_counts(events).where(F.col("_id").isNotNull()).withColumnRenamed("_id", "id")
     # An id stored more than once takes the largest counts among its rows.
     counts = counts.groupBy("id").agg(*[F.max(c).alias(c) for c in BURST_FEATURE_COLUMNS])
     return feature_ids.select("id").join(counts, "id", "left").select(

@@ -3,7 +3,7 @@ WITH e AS (
   SELECT _id, srcip, dstip, substr(timestamp, 1, 13) AS hk,
          CASE WHEN regexp_matches(dstport, '^[+-]?[0-9]+$') THEN TRY_CAST(dstport AS INTEGER) END AS port,
          (srcip IS NOT NULL AND srcip <> '' AND timestamp IS NOT NULL) AS ok
-  FROM alert_events WHERE _id IS NOT NULL
+  FROM alert_events
 ), s AS (
   SELECT srcip, hk, count(*) AS c, count(DISTINCT port) AS d FROM e WHERE ok GROUP BY srcip, hk
 ), p AS (

@@ -18,7 +18,7 @@ from alertlake.operators.views import alerts_view
 from alertlake.plans.ingest import loaded_alerts, streamed_alerts
 from alertlake.plans.scoring import PUBLISHED
 from alertlake.sources import schemas
-from alertlake.sources.store import PartedTable
+from alertlake.sources.store import AppendTable, PartedTable
 from alertlake.sources.tables import Tables, table_path, work_dir
 from alertlake.streaming import jobs
 
@@ -78,3 +78,19 @@ def stream_fill_staging(spark: SparkSession, tables_dir: str, store_dir: str | N
     stream = jobs.file_stream(spark, table_path(tables_dir, "alert_staging"), schemas.ALERT_STAGING, max_files)
     jobs.run_available(stream, jobs.fill_batch_handler(table, scorer), f"{store_dir}/_checkpoint/fill")
     return table.read()
+
+
+def stream_burst_features(spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files: int | None = None,
+                          events_path: str | None = None) -> DataFrame:
+    """Keep the burst counts of every alert up to date while alerts stream in, late ones included.
+
+    After each micro-batch the counts are those that ``build_burst_features`` gives for all alerts so far.
+    """
+    store_dir = store_dir or work_dir(spark, "feature_store")
+    seen = AppendTable(spark, f"{store_dir}/burst_alerts", "_id string, srcip string, dstip string, timestamp string, dstport string, hour string")
+    counts = PartedTable(spark, f"{store_dir}/burst_counts", f"id string, {', '.join(f'{c} bigint' for c in schemas.BURST_FEATURE_COLUMNS)}")
+    if counts.parts() is None:
+        counts.replace(spark.createDataFrame([], counts.schema))
+    stream = jobs.file_stream(spark, events_path or table_path(tables_dir, "alert_events"), schemas.ALERT_EVENTS, max_files)
+    jobs.run_available(stream, jobs.burst_batch_handler(seen, counts), f"{store_dir}/_checkpoint/bursts")
+    return counts.read()

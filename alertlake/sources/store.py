@@ -171,19 +171,23 @@ class PartedTable:
         rows = self._held(rows)
         self._write(rows, {}, self._parts_of(rows))
 
-    def upsert(self, rows: DataFrame, columns: Sequence[str] | None = None, first_by: Sequence[str] = ()) -> None:
+    def upsert(self, rows: DataFrame, columns: Sequence[str] | None = None, first_by: Sequence[str] = (), greatest: bool = False) -> None:
         """Replace or add rows by key; rows whose key has a part without changes stay unread and unwritten.
 
         ``columns``: change only these columns of stored rows and add none. ``first_by``: of a stored and a new row with
-        one key, and of several new ones, the one that comes first by these columns stays.
+        one key, and of several new ones, the one that comes first by these columns stays. ``greatest``: each column
+        takes the greatest value among them instead.
         """
         rows, held = self._held(rows), self.parts() or {}
         parts = self._parts_of(rows)
         stored = self._rows(held, parts)
-        if first_by:
-            rest = F.struct(*[c for c in self.schema.names if c != self.key])
+        rest = [c for c in self.schema.names if c != self.key]
+        if first_by or greatest:
             both = stored.unionByName(rows.select(*self.schema.names)).groupBy(self.key)
-            merged = both.agg(F.min_by(rest, F.struct(*first_by)).alias("_row")).select(self.key, "_row.*")
+            if greatest:
+                merged = both.agg(*[F.max(c).alias(c) for c in rest])
+            else:
+                merged = both.agg(F.min_by(F.struct(*rest), F.struct(*first_by)).alias("_row")).select(self.key, "_row.*")
         else:
             merged = upsert_by_id(stored, rows, self.key, columns)
         self._write(merged, held, [p for p in parts if columns is None or p in held])

@@ -123,3 +123,23 @@ def test_stream_ingest_matches_reference_sql(spark, sf_dir, tmp_path):
 
     assert_matches(streaming.stream_ingest_alerts(spark, sf_dir, store_dir=str(tmp_path / "store")), sf_dir,
                    "stream_ingest_alerts")
+
+
+def test_burst_counts_follow_the_stream(spark, odd_dir, tmp_path):
+    from alertlake.operators.features import burst_features
+
+    events, feed, store = read_table(spark, odd_dir, "alert_events"), tmp_path / "feed", str(tmp_path / "store")
+    feed.mkdir()
+    # Rows of every hour, source and repeated id come in each part, so later parts change earlier counts.
+    parts = events.randomSplit([1.0, 1.0, 1.0], seed=5)
+    arrived = None
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        for name in os.listdir(tmp_path / f"part{i}"):
+            if name.endswith(".parquet"):
+                os.link(tmp_path / f"part{i}" / name, feed / f"{i}-{name}")
+        got = streaming.stream_burst_features(spark, odd_dir, store_dir=store, events_path=str(feed))
+        written = spark.read.schema(events.schema).parquet(str(tmp_path / f"part{i}"))
+        arrived = written if arrived is None else arrived.unionByName(written)
+        ids = arrived.where("_id is not null").select(F.col("_id").alias("id")).distinct()
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, burst_features(arrived, ids).collect()))
