@@ -1,9 +1,10 @@
 """Find licence notices in text and name their family.
 
 A logistic regression over word unigrams and bigrams is trained on customary notices and on sentences that only speak
-of licences. Its probabilities are calibrated on notices it was not fitted on, and a prediction counts only if the
-passage also holds most of the word pairs of one of the family's notices; everything else is ``unknown``. Scoring is
-a join of n-grams with the model's few thousand weights, and equal passages are scored once.
+of licences, denials among them. Its probabilities are calibrated on notices it was not fitted on. A prediction is then
+confirmed by comparison with the family's templates, its names and customary texts: the passage must hold most of the
+word pairs of one. Everything else is ``unknown``. Scoring is a join of n-grams with the model's few thousand weights,
+and equal passages are scored once.
 
 Passages are sentences, and overlapping windows of long ones, so that the prose around a notice does not drown it. A
 sentence may go on over the next lines, as notices wrapped at a fixed width do, but not over a blank line.
@@ -12,15 +13,16 @@ sentence may go on over the next lines, as notices wrapped at a fixed width do,
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.llm.license_notices import NOTICES, OTHER
+from alertlake.llm.license_notices import NOTICES, OTHER, TEMPLATES
 from alertlake.llm.storage import stored
 from alertlake.llm.text import column
 
@@ -29,7 +31,8 @@ UNKNOWN = "unknown"
 # Every notice speaks of at least one of these; other passages are not scored. MIT in lower case is a common German word.
 CUES = (
     r"(?i)licen[cs]|copyright|permission|redistribut|warrant|creative\s+commons|\b[al]?gpl(?:\b|[-v]?\d)|\bcc[ -]by\b"
-    r"|\bmpl(?:\b|[-v]?\d)|\bmozilla\s+public\b|\bapache(?:\b|[-v]?\d)|\bbsd\b|(?-i:\bMIT\b)"
+    r"|\b[me]pl(?:\b|[-v]?\d)|\b(?:mozilla|eclipse)\s+public\b|\bapache(?:\b|[-v]?\d)|\bbsd\b|(?-i:\b(?:MIT|ISC)\b)"
+    r"|\bcc0\b|\bpublic\s+domain\b"
 )
 
 # Where a sentence ends: at white space after its mark, but not inside "v. 2.0".
@@ -54,10 +57,10 @@ class Model:
 
 
 def train(spark: SparkSession, notices: dict[str, list[str]] = NOTICES, other: list[str] = OTHER) -> Model:
-    """Fit the classifier on labelled paragraphs; every third one only serves to calibrate it first."""
+    """Fit the classifier on labelled paragraphs; about every third one only serves to calibrate it first."""
     families = (UNKNOWN, *sorted(notices))
     labelled = [(k, t) for k, f in enumerate(families) for t in ([*other] if f == UNKNOWN else notices[f])]
-    rows = _table(spark, [{"label": k, "paragraph": t, "held": i % 3 == 2} for i, (k, t) in enumerate(labelled)],
+    rows = _table(spark, [{"label": k, "paragraph": t, "held": zlib.crc32(t.encode()) % 3 == 2} for k, t in labelled],
                   "label double, paragraph string, held boolean")
     temperature = 1.0
     if len(labelled) >= 3 * len(families):
@@ -70,22 +73,25 @@ def train(spark: SparkSession, notices: dict[str, list[str]] = NOTICES, other: l
 
 def scan(
     docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text",
-    min_probability: float = 0.5, min_overlap: float = 0.6, notices: dict[str, list[str]] = NOTICES,
+    min_probability: float = 0.5, min_overlap: float = 0.6, templates: dict[str, list[str]] = TEMPLATES,
 ) -> DataFrame:
     """One row per line that speaks of a licence: doc_id, paragraph (the line, from 0), family, probability, overlap.
 
     A notice that goes on over several lines is reported at the last line from which it is whole; its other lines have
     rows of their own if they speak of a licence. ``family`` is ``unknown`` if the most likely class of every passage
-    is, if its probability is below ``min_probability``, or if no notice of the family has ``min_overlap`` of its word
-    pairs in the passage. Null and empty texts have no row; repeated rows give repeated results.
+    is, if its probability is below ``min_probability``, or if no template of the family has ``min_overlap`` of its
+    word pairs in the passage. Null and empty texts have no row; repeated rows give repeated results.
     """
     raw = column(text).cast("string")
     lines = docs.where(raw.rlike(CUES)).select(
         column(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.posexplode(_with_next(F.split(raw, "\n"))).alias("paragraph", "line")
-    ).select("doc_id", "row", "paragraph", "line.*").where(F.col("content").rlike(CUES) | F.col("wrapped").rlike(CUES))
+    ).select("doc_id", "row", "paragraph", "line.*").where(
+        F.col("content").rlike(CUES) | F.coalesce(F.col("wrapped").rlike(CUES), F.lit(False)))
     passages = lines.select("doc_id", "row", "paragraph", F.explode(F.concat(
-        F.transform(F.flatten(F.transform(F.split("content", SENTENCE_END), _windows)), lambda p: F.struct(F.lit(True).alias("own"), p.alias("passage"))),
-        F.transform(_windows(F.col("wrapped")), lambda p: F.struct(F.lit(False).alias("own"), p.alias("passage"))),
+        F.transform(F.flatten(F.transform(F.split("content", SENTENCE_END), _windows)), lambda p: F.struct(
+            F.lit(True).alias("own"), p.alias("passage"), F.lit(None).cast("string").alias("rest"))),
+        F.transform(_windows(F.col("wrapped")), lambda p, i: F.struct(
+            F.lit(False).alias("own"), p.alias("passage"), F.when(i == 0, F.col("rest")).alias("rest"))),
     )).alias("part")).select("doc_id", "row", "paragraph", "part.*")
     found = stored(passages, "license_scan")
     distinct = stored(found.select("passage").distinct(), "license_scan")
@@ -93,10 +99,10 @@ def scan(
         F.max_by(F.struct("family", "probability"), F.struct("probability", "family")).alias("best")
     ).select(F.col("paragraph").alias("passage"), "best.*")
 
-    templates = _table(docs.sparkSession, [{"family": f, "notice": t} for f in notices for t in notices[f]], "family string, notice string")
-    pairs = templates.select("family", "notice", _ngrams("notice", 2).alias("pairs"))
+    known = _table(docs.sparkSession, [{"family": f, "notice": t} for f in templates for t in templates[f]], "family string, notice string")
+    pairs = known.select("family", "notice", _ngrams("notice", 2).alias("pairs"))
     shared = F.coalesce(F.size(F.array_intersect("pairs", "held")) / F.size("pairs"), F.lit(0.0))
-    compared = best.withColumn("held", _ngrams("passage", 2)).join(F.broadcast(pairs), "family", "left").groupBy("passage").agg(
+    compared = best.withColumn("held", F.array_union(_ngrams("passage", 1), _ngrams("passage", 2))).join(F.broadcast(pairs), "family", "left").groupBy("passage").agg(
         F.first("family").alias("family"), F.first("probability").alias("probability"), F.max(F.struct(shared.alias("overlap"), "notice")).alias("nearest")
     ).select("passage", "family", "probability", "nearest.*")
     sure = (F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability) & (F.col("overlap") >= min_overlap)
@@ -104,11 +110,12 @@ def scan(
         sure.alias("named"), "overlap", "probability", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "notice"
     ).alias("verdict")), "license_scan")
     judged = found.join(verdicts, "passage").groupBy("row", "paragraph").agg(
-        F.first("doc_id").alias("doc_id"), F.max(F.when(F.col("own"), F.col("verdict"))).alias("own"), F.max("verdict").alias("best")
-    )
-    following = Window.partitionBy("row").orderBy("paragraph")
-    after = F.when(F.lead("paragraph").over(following) == F.col("paragraph") + 1, F.lead("best").over(following))
-    further = F.coalesce((after["notice"] == F.col("best.notice")) & (after["overlap"] >= F.col("best.overlap")), F.lit(False))
+        F.first("doc_id").alias("doc_id"), F.max(F.when(F.col("own"), F.col("verdict"))).alias("own"), F.max("verdict").alias("best"),
+        F.max("rest").alias("rest"),
+    ).withColumn("notice", F.col("best.notice"))
+    # Whether the next lines alone hold as much of the notice.
+    pairs, held = _ngrams("notice", 2), F.array_union(_ngrams("rest", 1), _ngrams("rest", 2))
+    further = F.col("rest").isNotNull() & (F.size(F.array_intersect(pairs, held)) / F.size(pairs) >= F.col("best.overlap"))
     chosen = F.when(F.col("own.named"), F.col("own")).when(F.col("best.named") & ~further, F.col("best")).otherwise(F.col("own"))
     return judged.select("doc_id", "paragraph", chosen.alias("verdict")).where("verdict is not null").select(
         "doc_id", "paragraph", "verdict.family", "verdict.probability", "verdict.overlap"
@@ -121,19 +128,21 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _with_next(lines: Column) -> Column:
-    """Each line as ``content``, and as ``wrapped`` its last sentence if that goes on in the next lines, else null."""
+    """Each line as ``content``, and its last sentence as ``wrapped`` if that goes on in the next lines, else null.
+
+    ``rest`` is the part of that sentence in the next lines.
+    """
 
     def wrapped(line: Column, after: Column) -> Column:
         # A line without letters or digits parts paragraphs, also inside a comment block.
         block = F.get(F.split(F.concat(F.lit("\n"), after), r"\n[^\p{L}\p{N}\n]*\n"), F.lit(0))
         start = F.element_at(F.split(line, SENTENCE_END), -1)
         words = F.slice(F.split(F.trim(F.regexp_replace(block, r"\s+", " ")), " "), 1, WINDOWS[-1][0])
-        sentence = F.get(F.split(F.concat_ws(" ", start, F.array_join(words, " ")), SENTENCE_END), F.lit(0))
-        return F.when(~line.rlike(r"(?:[.!?;]|^)\s*$") & (F.trim(block) != ""), sentence)
+        rest = F.get(F.split(F.array_join(words, " "), SENTENCE_END), F.lit(0))
+        goes_on = ~line.rlike(r"(?:[.!?;]|^)\s*$") & (F.trim(block) != "")
+        return F.struct(line.alias("content"), F.when(goes_on, F.concat_ws(" ", start, rest)).alias("wrapped"), F.when(goes_on, rest).alias("rest"))
 
-    return _let(lines, lambda all_: F.transform(all_, lambda line, i: F.struct(
-        line.alias("content"), wrapped(line, F.array_join(F.slice(all_, i + 2, LINES_AHEAD), "\n")).alias("wrapped")
-    )))
+    return _let(lines, lambda all_: F.transform(all_, lambda line, i: wrapped(line, F.array_join(F.slice(all_, i + 2, LINES_AHEAD), "\n"))))
 
 
 def _windows(sentence: Column) -> Column:
@@ -165,18 +174,14 @@ def probabilities(paragraphs: DataFrame, model: Model) -> DataFrame:
 
 
 def _fitted(rows: DataFrame, families: tuple[str, ...], temperature: float) -> Model:
-    labelled = rows.select("label", _hashes("paragraph").alias("grams")).collect()  # the few notices to learn from
-    grams = sorted({g for row in labelled for g in row.grams})
-    place = {g: i for i, g in enumerate(grams)}
-    hits = _table(rows.sparkSession, [{"label": r.label, "hit": [place[g] for g in r.grams]} for r in labelled], "label double, hit array<int>")
-    rows = stored(hits.coalesce(1), "license_scan")
-    dense = F.transform(F.sequence(F.lit(0), F.lit(len(grams) - 1)), lambda i: F.array_contains("hit", i).cast("double"))
-    fitted = LogisticRegression(family="multinomial", regParam=0.003, elasticNetParam=0.2, standardization=False, maxIter=100).fit(
-        rows.select("label", array_to_vector(dense).alias("features"))
-    )
+    labelled = stored(rows.select("label", _hashes("paragraph").cast("array<string>").alias("grams")).coalesce(1), "license_scan")
+    # The n-grams of the few notices to learn from, in a fixed order.
+    grams = [r.gram for r in labelled.select(F.explode("grams").alias("gram")).distinct().orderBy("gram").collect()]
+    vectors = CountVectorizerModel.from_vocabulary(grams, inputCol="grams", outputCol="features").transform(labelled)
+    fitted = LogisticRegression(family="multinomial", regParam=0.003, elasticNetParam=0.2, standardization=False, maxIter=100).fit(vectors)
     matrix = fitted.coefficientMatrix.toArray()
     used = matrix.any(axis=0).nonzero()[0]
-    return Model(families, tuple(fitted.interceptVector.toArray().tolist()), {grams[i]: tuple(matrix[:, i].tolist()) for i in used}, temperature)
+    return Model(families, tuple(fitted.interceptVector.toArray().tolist()), {int(grams[i]): tuple(matrix[:, i].tolist()) for i in used}, temperature)
 
 
 def _with_temperature(model: Model, temperature: float) -> Model:
@@ -189,7 +194,9 @@ def _loss(tested: DataFrame, model: Model) -> float:
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
+    """Words and numbers, apart also in names such as GPLv3 or BSD-2-Clause; "licence" is read as "license"."""
+    plain = F.replace(F.lower(F.col(text)), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}+|\p{N}+(?:\.\p{N}+)*"), F.lit(0))
 
 
 def _ngrams(text: str, size: int) -> Column:
