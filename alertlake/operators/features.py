@@ -302,19 +302,22 @@ def feature_list(metrics: DataFrame, model: str) -> list[str]:
 
 
 def align_features(df: DataFrame, names: Sequence[str], policy: str = "zero", id_col: str = "id") -> DataFrame:
-    """One array of doubles per row in the listed order; absent columns 0, nulls by policy."""
-    fill = {"zero": 0.0, "sentinel": -1.0}
-    if policy not in fill:
-        raise ValueError(f"policy must be 'zero' or 'sentinel': {policy!r}")
-    present = set(df.columns)
-    items = []
-    for n in names:
-        if n in present:
-            v = F.col(n).try_cast("double")
-            v = F.when(F.isnan(v), None).otherwise(v)
-            items.append(F.coalesce(v, F.lit(fill[policy])))
-        else:
-            items.append(F.lit(0.0))
+    """One array of doubles per row in the listed order, gaps filled by policy.
+
+    A gap is a null, NaN or text that is no number. ``zero`` fills it with 0, ``sentinel`` with -1 and ``median`` with the
+    column's median over ``df``; under these a listed column that ``df`` lacks is 0. ``pipeline`` leaves both null, for a
+    model saved with its own fills.
+    """
+    present = [n for n in dict.fromkeys(names) if n in df.columns]
+    numbers = {n: F.nullif(F.col(n).try_cast("double"), F.lit(float("nan"))) for n in present}
+    if policy == "median":
+        fills = median_fills(df.select(*[v.alias(n) for n, v in numbers.items()]), present) if present else {}
+    elif policy in ("zero", "sentinel", "pipeline"):
+        fills = dict.fromkeys(present, {"zero": 0.0, "sentinel": -1.0, "pipeline": None}[policy])
+    else:
+        raise ValueError(f"policy must be 'zero', 'sentinel', 'median' or 'pipeline': {policy!r}")
+    absent = F.lit(None if policy == "pipeline" else 0.0)
+    items = [F.coalesce(numbers[n], F.lit(fills[n])) if n in numbers else absent for n in names]
     return df.select(id_col, F.array(*items).cast("array<double>").alias("features"))
 
 

@@ -120,6 +120,19 @@ def test_align_features_by_hand(spark, sf_dir, policy, null_value):
     assert sorted(got, key=_id_key) == sorted(expected, key=_id_key)
 
 
+@pytest.mark.parametrize("policy,expected", [
+    ("median", [(4.0, 0.0, 1.5), (2.0, 0.0, 1.0), (6.0, 0.0, 2.0)]),
+    ("pipeline", [(None, None, None), (2.0, None, 1.0), (6.0, None, 2.0)]),
+])
+def test_align_features_with_learnt_or_left_gaps(spark, policy, expected):
+    from alertlake.operators.features import align_features
+
+    rows = spark.createDataFrame([("a", None, "n/a"), ("b", 2.0, "1"), ("c", 6.0, "2"), ("d", float("nan"), None)],
+                                 "id string, level double, port string")
+    got = [tuple(r.features) for r in align_features(rows, ["level", "gone", "port"], policy).orderBy("id").collect()]
+    assert got == [*expected, expected[0]]
+
+
 def _id_key(t):
     return t[0] is None, t[0] or "", t[1]
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from alertlake.plans import evaluation, features, ingest, profiling, scoring, training, triage
+from alertlake.plans import evaluation, features, ingest, investigation, profiling, scoring, training, triage
 
 TRIAGE = ["alert_cases", "alerts_view", "alerts_with_inbox", "alerts_with_scores", "canonical_scores",
           "scores_with_events", "model_scores_union", "labeled_alerts", "recent_high_risk", "alert_queue",
@@ -23,6 +23,8 @@ JOBS = ([(triage, n) for n in TRIAGE] + [(evaluation, n) for n in EVALUATION] +
         + [(ingest, n) for n in ["ingest_load_report", "alert_line_rejects", "field_coverage"]]
         + [(scoring, n) for n in ["bucketize_scores", "quantile_buckets", "latest_threshold", "pick_backlog",
                                   "minmax_scores"]]
+        + [(investigation, n) for n in ["important_alert_context", "source_profiles", "log_patterns", "volume_spikes",
+                                        "rule_muting_plan", "feature_drift"]]
         + [(profiling, n) for n in ["profile_table", "profile_top_values", "sample_alerts"]])
 
 
