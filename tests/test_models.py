@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from alertlake.models.registry import load_model, save_model
@@ -68,6 +69,16 @@ def test_balanced_forest_scores_strictly_inside(spark, sf_dir):
     assert _auc([(r.score, r.is_important) for r in scored]) >= 0.65
 
 
+@pytest.mark.parametrize("kind", ["rf"])
+def test_models_fit_and_score_after_an_observed_load(spark, data_root, kind):
+    loaded = Observation()
+    spark.range(3).observe(loaded, F.count(F.lit(1)).alias("rows")).collect()
+    assert loaded.get == {"rows": 3}
+    train, test, cols = models.split_training(spark, f"{data_root}/sf0.001")
+    fitted = models.fit_calibrated(train, cols, kind, n_trees=3, cv=3)
+    assert fitted.predict(test).where("score between 0 and 1").count() == test.count() > 0
+
+
 def test_isolation_forest_laws(spark, sf_dir, tmp_path):
     out = models.train_isolation_forest(spark, sf_dir, n_trees=50, store_dir=str(tmp_path))
     rows = out.collect()
