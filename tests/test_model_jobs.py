@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from alertlake.models.balanced import fit_balanced_forest
@@ -90,6 +91,11 @@ def test_delta_scoring_fills_only_what_is_missing(spark, tables, tmp_path):
     assert after.keys() == before.keys() | wanted
 
 
+def test_registering_works_after_an_observed_load(spark, tables, tmp_path):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    assert models.register_model(spark, tables, n_trees=3, cv=3, seed=5, store_dir=str(tmp_path)).first().model == "rf"
+
+
 def test_top_k_report_is_written_as_csv(spark, sf_dir, tmp_path):
     from tests.oracle import assert_matches
 
