@@ -96,6 +96,12 @@ def test_registering_works_after_an_observed_load(spark, tables, tmp_path):
     assert models.register_model(spark, tables, n_trees=3, cv=3, seed=5, store_dir=str(tmp_path)).first().model == "rf"
 
 
+def test_delta_scoring_works_after_an_observed_load(spark, tables, tmp_path):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    rows = models.score_and_publish_delta(spark, tables, n_trees=3, cv=3, seed=6, store_dir=str(tmp_path)).collect()
+    assert {r.model for r in rows} == {"rf", "brf"} and all(0 <= r.risk_score <= 1 for r in rows)
+
+
 def test_top_k_report_is_written_as_csv(spark, sf_dir, tmp_path):
     from tests.oracle import assert_matches
 
