@@ -293,6 +293,22 @@ def test_packing_is_an_exact_round_trip(docs, empty):
     assert packing.pack(empty, path, end_id=1).count() == 0
 
 
+def test_words_with_accents_and_signs_skip_the_text_rules_and_keep_their_ids():
+    import os
+    from pathlib import Path
+
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    rules = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_str(rules)
+    assert {ord(c) for c in "aÉß,&#"} <= packing._plain_spelling(tokenizer).keys()
+    words = [start + c + end for c in packing.LETTERS for start in ("", "Th") for end in ("", ".", ",&&&", "###", "'s", "'", "7", "\u0301")]
+    words += [*packing.SIGNS, "a.b", "don't", "<|endoftext|>", "\xb5m", "\u4e2d."]
+    got = [np.frombuffer(ids, np.uint32).tolist() for ids in packing._word_encoder(rules)(words)]
+    assert got == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_licence_notices(spark):
     lines = {"Released under the MIT License.": "mit", "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Her fishing license expired.": "unknown"}
     df = spark.createDataFrame([(i, "A line.\n" + t) for i, t in enumerate(lines)] + [(8, None), (9, "")], "doc_id long, text string")
