@@ -42,7 +42,13 @@ def stream_ingest_alerts(spark: SparkSession, tables_dir: str, store_dir: str |
 def anomaly_scorer(spark: SparkSession, store_dir: str, training_alerts: DataFrame, n_trees: int = 200) -> jobs.ScoreFn:
     """A scorer of six-column alerts by the online anomaly model of the store; without one, it is fitted on
     ``training_alerts`` and saved, so a restarted stream goes on with the same scores."""
-    model = saved_or_fitted(forest_table(spark, store_dir, "online"), lambda: online_feature_rows(training_alerts), ONLINE, n_trees)
+
+    def fitting_rows() -> DataFrame:
+        # Written once: reading addresses takes large expressions, and sampling from many rows would repeat them in its
+        # filters until the plan outgrows the driver.
+        return online_feature_rows(training_alerts).select("id", *ONLINE).checkpoint()
+
+    model = saved_or_fitted(forest_table(spark, store_dir, "online"), fitting_rows, ONLINE, n_trees)
     return lambda alerts: model.score(online_feature_rows(alerts)).select("id", "risk_score")
 
 

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from alertlake.operators.views import alerts_view
 from alertlake.plans import ingest, streaming
 from alertlake.sources import ingest as ig
 from alertlake.sources.tables import read_table
@@ -143,3 +144,10 @@ def test_burst_counts_follow_the_stream(spark, odd_dir, tmp_path):
         arrived = written if arrived is None else arrived.unionByName(written)
         ids = arrived.where("_id is not null").select(F.col("_id").alias("id")).distinct()
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, burst_features(arrived, ids).collect()))
+
+
+def test_online_model_is_fitted_on_a_sample_of_many_alerts(spark, sf_dir, tmp_path):
+    alerts = alerts_view(read_table(spark, sf_dir, "alert_events"))
+    assert alerts.count() > 2 * 2 * 256  # more than two trees sample from
+    scores = streaming.anomaly_scorer(spark, str(tmp_path), alerts, n_trees=2)(alerts)
+    assert scores.selectExpr("min(risk_score)", "max(risk_score)").first() == (0.0, 1.0)
