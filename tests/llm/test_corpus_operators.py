@@ -293,7 +293,7 @@ def test_packing_is_an_exact_round_trip(docs, empty):
     assert packing.pack(empty, path, end_id=1).count() == 0
 
 
-def test_words_with_accents_and_signs_skip_the_text_rules_and_keep_their_ids():
+def test_words_with_accents_and_signs_skip_the_text_rules_and_keep_their_ids(monkeypatch):
     import os
     from pathlib import Path
 
@@ -304,6 +304,7 @@ def test_words_with_accents_and_signs_skip_the_text_rules_and_keep_their_ids():
     tokenizer = Tokenizer.from_str(rules)
     assert {ord(c) for c in "aÉß,&#"} <= packing._plain_spelling(tokenizer).keys()
     words = [start + c + end for c in packing.LETTERS for start in ("", "Th") for end in ("", ".", ",&&&", "###", "'s", "'", "7", "\u0301")]
+    monkeypatch.setattr(packing, "_ENCODERS", {})  # encoders belong to workers and would travel with later tasks
     words += [*packing.SIGNS, "a.b", "don't", "<|endoftext|>", "\xb5m", "\u4e2d."]
     got = [np.frombuffer(ids, np.uint32).tolist() for ids in packing._word_encoder(rules)(words)]
     assert got == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
