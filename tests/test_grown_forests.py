@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from alertlake.models.forests import fit_weighted_forest
+from alertlake.models.forests import fit_isotonic, fit_sigmoid, fit_weighted_forest
 from alertlake.models.grown import _best_cuts
 from alertlake.models.saved_trees import tree_score, trees_from_nodes
 
@@ -44,3 +44,37 @@ def test_rows_seen_before_get_the_score_of_a_plain_walk(spark):
     rows = spark.createDataFrame([(1.0, 9.0, 0.1), (1.5, 0.5, 0.3), (1.5, 0.6, 0.9), (float("nan"), 0.0, 0.3), (None, None, 0.1)] * 40, "a double, b double, p double")
     scored = rows.coalesce(1).select("p", tree_score(trees_from_nodes(nodes), {"a": F.col("a"), "b": F.col("b")}).alias("s"))
     assert scored.count() == 200 and scored.where("s <> p").count() == 0
+
+
+@pytest.mark.parametrize("fit", [fit_isotonic, fit_sigmoid])
+def test_calibrators_score_each_row_once(spark, fit):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def forest(i):
+        scored.add(1)
+        return i % 10 / 10
+
+    rows = spark.range(600).select((F.col("id") % 10 * F.col("id") % 7 > 3).cast("int").alias("is_important"), forest("id").alias("p"))
+    fit(rows)
+    assert scored.value == 600
+
+
+def test_isotonic_calibration_gives_the_share_of_important_rows(spark):
+    rows = spark.createDataFrame([(0.1, 0)] * 3 + [(0.1, 1)] + [(0.6, 1), (0.6, 0)] + [(0.9, 1)] * 5, "p double, is_important int")
+    model = fit_isotonic(rows)
+    assert [model.predict(p) for p in (0.1, 0.6, 0.9)] == pytest.approx([0.25, 0.5, 1.0])
+
+
+def test_scores_equal_a_walk_of_all_steps():
+    rng = np.random.default_rng(5)
+    nodes = []
+    for tree in range(6):  # chains of different length
+        depth = 3 * tree
+        for k in range(depth):
+            nodes += [(tree, 2 * k, "ab"[k % 2], rng.random(), 2 * k + 1, 2 * k + 2, 0.5), (tree, 2 * k + 1, "", 0.0, -1, -1, rng.random())]
+        nodes.append((tree, 2 * depth, "", 0.0, -1, -1, rng.random()))
+    trees = trees_from_nodes(pd.DataFrame(nodes, columns=["tree", "node", "feature", "threshold", "left_node", "right_node", "probability"]))
+    values = rng.random((50, 2))
+    *_, (_, leaves) = trees.steps(values)
+    assert (trees.scores(values) == trees.probability[leaves].mean(axis=1)).all()
