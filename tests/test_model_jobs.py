@@ -107,3 +107,16 @@ def test_top_k_report_is_written_as_csv(spark, sf_dir, tmp_path):
 
     assert_matches(evaluation.export_topk_csv(spark, sf_dir, out_dir=str(tmp_path / "report")), sf_dir, "export_topk_csv")
     assert any(n.endswith(".csv") for _, _, names in os.walk(tmp_path) for n in names)
+
+
+def test_scores_without_an_id_are_stored_once_per_model(spark, tables, tmp_path):
+    copy, store, t = str(tmp_path / "tables"), str(tmp_path / "store"), Tables(spark, tables)
+    for name in ("alert_labels", "alert_events", "alert_scores", "model_metrics"):
+        getattr(t, name).write.parquet(f"{copy}/{name}.parquet")
+    t.feature_rows.unionByName(t.feature_rows.limit(1).withColumn("id", F.lit(None).cast("string"))).write.parquet(f"{copy}/feature_rows.parquet")
+    counts = []
+    for _ in range(2):
+        models.score_and_publish_delta(spark, copy, n_trees=3, cv=3, store_dir=store)
+        scores = SnapshotTable(spark, f"{store}/scores", models.SCORES).read()
+        counts.append({r.model: r.n for r in scores.where("id is null").groupBy("model").agg(F.count("*").alias("n")).collect()} | {"all": scores.count()})
+    assert counts[0] == counts[1] and counts[0]["rf"] == counts[0]["brf"] > 0
