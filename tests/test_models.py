@@ -137,7 +137,7 @@ def test_calibration_shows_scores_before_and_after(spark, data_root):
     assert len({r.raw_score for r in rows}) > 1
 
 
-@pytest.mark.parametrize("job", [models.calibrate_isotonic])
+@pytest.mark.parametrize("job", [models.calibrate_isotonic, models.calibrate_sigmoid])
 def test_calibration_runs_each_forest_once(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001", n_trees=3, cv=3)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 3
