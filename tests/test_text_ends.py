@@ -36,3 +36,10 @@ def test_csv_keeps_spaces_quotes_and_line_breaks(spark, tmp_path):
     path = write_csv(spark.createDataFrame([(t,) for t in texts], "t string"), str(tmp_path / "out"))
     read = spark.read.schema("t string").options(**CSV_TEXT, multiLine=True).csv(path)
     assert sorted(r.t for r in read.collect()) == sorted(texts)
+
+
+def test_csv_of_many_rows_takes_little_disk(spark, tmp_path):
+    rows = spark.range(20_000).select("id", F.lit("/models/rf/2026-03-05T101500").alias("model_path"))
+    path = write_csv(rows, str(tmp_path / "out"))
+    assert sum(f.stat().st_size for f in (tmp_path / "out").iterdir()) < 200_000
+    assert spark.read.schema("id long, model_path string").options(**CSV_TEXT, multiLine=True).csv(path).exceptAll(rows).count() == 0
